@@ -11,15 +11,18 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Rows a dimension may hold and still be broadcast; the check counts at most
 # this many plus one rows, so it stays cheap even when the side is large.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 500_000
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "quillstat") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "quillstat", driver_memory: str = "16g"
+) -> SparkSession:
     """A session configured the way the library expects to run.
 
     AQE re-plans joins and coalesces partitions at run time, and its skew-join
@@ -29,6 +32,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     builder = (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -88,6 +92,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def keep(df: DataFrame) -> DataFrame:
+    """Cache ``df`` for reuse by the next few stages of one operator.
+
+    Cached blocks lost with an executor are recomputed from their lineage,
+    which callers keep short by building on checkpointed inputs.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def bounded_rows(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads at most one more."""
     return df.limit(max_rows + 1).count() <= max_rows
