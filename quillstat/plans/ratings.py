@@ -418,3 +418,73 @@ def validate_final_model(spark: SparkSession, folder: str) -> DataFrame:
     study = _study(spark, folder)
     table = rmse_table(study.score(study.validation()), "rating", [("M9", "m9")])
     return table.select(F.col("n").alias("n_rows"), "n_missing", "rmse", "rmse_scored")
+
+
+# ---------------------------------------------------------------------------
+# Splits of the rating table
+# ---------------------------------------------------------------------------
+
+HOLDOUT_SEED = 1
+
+
+def quantile_breaks(rows: DataFrame, column: str, probs: tuple[float, ...] = (0.0, 0.25, 0.5, 0.75, 1.0)) -> list[float]:
+    """Distinct exact quantiles (linear interpolation at (n - 1) q) of a column, ascending.
+
+    ``percentile`` keeps a count per distinct value, so for a column with few
+    distinct values (half-star ratings) its buffer stays tiny at any scale.
+    """
+    row = rows.agg(F.percentile(F.col(column), list(probs)).alias("q")).first()
+    values = row["q"] or []
+    return sorted(set(float(v) for v in values if v is not None))
+
+
+def stratified_rating_holdout(spark: SparkSession, folder: str, p: float = 0.1, seed: int = HOLDOUT_SEED) -> DataFrame:
+    """A seeded holdout of exactly ceil(p m) ratings from each rating-quantile stratum.
+
+    Strata are the right-closed intervals between consecutive distinct
+    quartile breaks (the first also holds the lowest break), numbered from 1.
+    """
+    from quillstat.operators.profiling import break_bin
+    from quillstat.operators.splits import exact_stratified_split
+
+    events = read_table(spark, folder, "rating_events")
+    valid = valid_ratings(events)
+    breaks = quantile_breaks(valid, "rating")
+    stratum = break_bin(F.col("rating"), breaks) if len(breaks) > 1 else F.lit(1)
+    rows = valid.withColumn("stratum", stratum.cast("int"))
+    split = exact_stratified_split(rows, "stratum", p, seed, label="split", chosen="holdout", rest="train", content=events.columns)
+    return split.select("user_id", "movie_id", "rating", "ts", "stratum", "split")
+
+
+def repair_coverage(rows: DataFrame, split: str, keys: list[str], holdout: str = "holdout", train: str = "train") -> DataFrame:
+    """One pass: holdout rows whose keys do not all occur in training go back to training.
+
+    Adds ``moved``.  The distinct training keys are joined back as flags, so
+    a row is never multiplied; rows moved do not make others eligible.
+    """
+    out = rows
+    train_rows = rows.where(F.col(split) == train)
+    flags = []
+    for k in keys:
+        seen = train_rows.select(k).distinct().withColumn(f"_seen_{k}", F.lit(True))
+        out = out.join(broadcast_if_small(seen), k, "left")
+        flags.append(F.col(f"_seen_{k}").isNotNull())
+    covered = flags[0]
+    for f in flags[1:]:
+        covered = covered & f
+    was_holdout = F.col(split) == holdout
+    moved = was_holdout & ~covered
+    return out.select(
+        *[c for c in rows.columns if c != split],
+        F.when(moved, F.lit(train)).otherwise(F.col(split)).alias(split),
+        moved.alias("moved"),
+    )
+
+
+def holdout_coverage_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout ratings (ts % 10 == 5) whose user or film never occurs in training move to training."""
+    valid = valid_ratings(read_table(spark, folder, "rating_events")).select(*RATING_COLUMNS)
+    initial = valid.withColumn("split", F.when(F.col("ts") % 10 == 5, F.lit("holdout")).otherwise(F.lit("train")))
+    return repair_coverage(initial, "split", ["user_id", "movie_id"]).select(
+        "user_id", "movie_id", "rating", "ts", "split", "moved"
+    )

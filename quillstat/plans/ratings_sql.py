@@ -155,3 +155,14 @@ SELECT user_id, movie_id, ts, split, rating_year,
        min(rating_year) OVER (PARTITION BY split, user_id) AS start,
        rating_year - min(rating_year) OVER (PARTITION BY split, user_id) AS tenure
 FROM clean"""
+
+HOLDOUT_COVERAGE_REPAIR_SQL = f"""
+WITH v AS (SELECT user_id, movie_id, rating, ts, CASE WHEN ts % 10 = 5 THEN 'holdout' ELSE 'train' END AS s
+           FROM rating_events WHERE rating IN {_VALID}),
+tu AS (SELECT DISTINCT user_id FROM v WHERE s = 'train'),
+tf AS (SELECT DISTINCT movie_id FROM v WHERE s = 'train')
+SELECT user_id, movie_id, rating, ts,
+       CASE WHEN s = 'holdout' AND user_id IN (SELECT user_id FROM tu) AND movie_id IN (SELECT movie_id FROM tf)
+            THEN 'holdout' ELSE 'train' END AS split,
+       s = 'holdout' AND NOT (user_id IN (SELECT user_id FROM tu) AND movie_id IN (SELECT movie_id FROM tf)) AS moved
+FROM v"""
