@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from quillstat.operators import classify as C
 from quillstat.operators.knn import knn_predict
 from quillstat.operators.splits import bootstrap_weights
-from quillstat.plans.exams import BOOTSTRAP_SEED, MEASURES, clean_exams, exams, split_exams
-from quillstat.session import cut_lineage
+from quillstat.plans.exams import BOOTSTRAP_SEED, MEASURES, SPLIT_SEED, clean_exams, exams, split_exams
+from quillstat.session import cut_lineage, read_table
 
 FEATURES = MEASURES
 K_DEFAULT = 10
@@ -29,21 +29,32 @@ MTRY_GRID = [2, 4, 6]
 FOREST_TREES = 500
 FOREST_SEED = 1
 RESAMPLES = 25
+# Trees per forest inside bootstrap tuning (75 forests); the final refit uses FOREST_TREES.
+TUNING_TREES = 100
 # Forest fits submitted at once during bootstrap tuning.
 PARALLEL_FITS = 8
 
 
 class ExamData:
-    """The cleaned exams, split, with the class levels; computed once per query."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.clean = cut_lineage(clean_exams(exams(spark, folder)))
-        self.train, self.test = split_exams(self.clean)
+    """The cleaned exams, split, with the class levels; computed once per query.
+
+    By default the exams of a folder, with ids ending in 0 as the test set;
+    ``split`` supplies rows already labelled ``train`` / ``test`` instead.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None = None, split: DataFrame | None = None):
+        if split is not None:
+            self.clean = cut_lineage(split)
+            self.train = self.clean.where(F.col("split") == "train").drop("split")
+            self.test = self.clean.where(F.col("split") == "test").drop("split")
+        else:
+            self.clean = cut_lineage(clean_exams(exams(spark, folder)))
+            self.train, self.test = split_exams(self.clean)
         self.levels = C.class_levels(self.clean, "class")
 
 
-def _knn(train: DataFrame, test: DataFrame, k: int) -> DataFrame:
-    preds = knn_predict(train, test.select("exam_id", *FEATURES), FEATURES, "class", [k], "exam_id")
+def _knn(train: DataFrame, test: DataFrame, k: int, exact: bool = True) -> DataFrame:
+    preds = knn_predict(train, test.select("exam_id", *FEATURES), FEATURES, "class", [k], "exam_id", exact=exact)
     return test.select("exam_id", "class").join(preds.drop("k"), "exam_id", "left")
 
 
@@ -61,6 +72,12 @@ def knn_classifier(spark: SparkSession, folder: str, k: int = K_DEFAULT) -> Data
     return _knn(data.train, data.test, k).select("exam_id", "class", "predicted", "n_neighbours")
 
 
+def approx_knn_classifier(spark: SparkSession, folder: str, k: int = K_DEFAULT) -> DataFrame:
+    """kNN vote from each test exam's first grid block holding k exams: one join, nearly always exact."""
+    data = ExamData(spark, folder)
+    return _knn(data.train, data.test, k, exact=False).select("exam_id", "class", "predicted")
+
+
 def confusion_matrix(spark: SparkSession, folder: str, k: int = K_DEFAULT) -> DataFrame:
     """Test exams by kNN prediction and true class, every pair of levels present."""
     data = ExamData(spark, folder)
@@ -177,10 +194,81 @@ def forest_tuning(
     mtrys: Sequence[int] = tuple(MTRY_GRID),
     resamples: int = RESAMPLES,
     seed: int = BOOTSTRAP_SEED,
-    trees: int = FOREST_TREES,
+    trees: int = TUNING_TREES,
     forest_seed: int = FOREST_SEED,
 ) -> DataFrame:
     """Bootstrap accuracy and kappa of the forest for mtry 2, 4, 6; the best is selected (ties to smaller)."""
     data = ExamData(spark, folder)
     scores = forest_bootstrap_scores(data, mtrys, resamples, seed, trees, forest_seed)
     return _curve(scores, "mtry", prefer_larger=False).select(F.col("mtry").cast("int"), "accuracy", "kappa", "selected")
+
+
+def _accuracy(preds: DataFrame) -> float | None:
+    row = preds.agg(F.avg((F.col("predicted") == F.col("class")).cast("double")).alias("a")).first()
+    return None if row is None else row["a"]
+
+
+def _share_of(rows: DataFrame, label: str | None) -> float | None:
+    return rows.agg(F.avg((F.col("class") == F.lit(label)).cast("double"))).first()[0]
+
+
+def compare_classifiers(data: ExamData, trees: int = FOREST_TREES) -> tuple[list[tuple], dict[str, DataFrame]]:
+    """Train and test accuracy of the four models, and the test predictions of the three learned ones.
+
+    Train figures are in-sample for the mode and the regression, and the
+    selected bootstrap accuracy for kNN and the forest, which are then refitted
+    on all training exams with the selected parameter.
+    """
+    mode = C.majority_class(data.train, "class")
+    lr = C.fit_multinomial(data.train, FEATURES, "class")
+    lr_test = C.predict_classes(lr, data.test, ["exam_id", "class"])
+    knn_curve = _curve(cut_lineage(knn_bootstrap_scores(data, K_GRID, RESAMPLES, BOOTSTRAP_SEED)), "k", prefer_larger=True)
+    k_row = knn_curve.where("selected").first()
+    knn_test = _knn(data.train, data.test, int(k_row["k"]))
+    rf_scores = forest_bootstrap_scores(data, MTRY_GRID, RESAMPLES, BOOTSTRAP_SEED, TUNING_TREES, FOREST_SEED)
+    m_row = _curve(rf_scores, "mtry", prefer_larger=False).where("selected").first()
+    rf = C.fit_forest(data.train, FEATURES, "class", trees=trees, mtry=int(m_row["mtry"]), seed=FOREST_SEED)
+    rf_test = C.predict_classes(rf, data.test, ["exam_id", "class"])
+    rows = [
+        ("train", _share_of(data.train, mode), _accuracy(C.predict_classes(lr, data.train, ["exam_id", "class"])), k_row["accuracy"], m_row["accuracy"]),
+        ("test", _share_of(data.test, mode), _accuracy(lr_test), _accuracy(knn_test), _accuracy(rf_test)),
+    ]
+    return rows, {"regression": lr_test, "knn": knn_test, "random_forest": rf_test}
+
+
+def accuracy_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and test accuracy of mode, multinomial regression, tuned kNN and tuned forest, side by side."""
+    rows, _ = compare_classifiers(ExamData(spark, folder))
+    return spark.createDataFrame(rows, "set string, mode double, regression double, knn double, random_forest double")
+
+
+def classifier_comparison_end_to_end(spark: SparkSession, folder: str, p: float = 0.1, seed: int = SPLIT_SEED) -> DataFrame:
+    """From raw exam CSV lines to the accuracy table and the confusion matrices of the three learned models.
+
+    Parsed exams that are complete and below the degree bound are split by a
+    seeded class-stratified holdout.  Rows of the result are either
+    ``kind = 'accuracy'`` (model, set, value) or ``kind = 'confusion'``
+    (model, predicted, truth, value = count).
+    """
+    from quillstat.operators.splits import exact_stratified_split
+    from quillstat.plans.exams import DEGREE_BOUND
+    from quillstat.sources.text_ingest import parse_exam_csv_lines
+
+    parsed, _ = parse_exam_csv_lines(read_table(spark, folder, "exam_lines"))
+    complete = parsed.dropna(subset=[*FEATURES, "class"]).where(F.col("degree_spondylolisthesis") < F.lit(DEGREE_BOUND))
+    # Lines carry no id: number the rows once and keep the numbering by writing it.
+    numbered = cut_lineage(complete.withColumn("exam_id", F.monotonically_increasing_id()))
+    split = exact_stratified_split(numbered, "class", p, seed, label="split", chosen="test", rest="train", content=[*FEATURES, "class"])
+    data = ExamData(spark, split=split)
+    rows, preds = compare_classifiers(data)
+    names = ["mode", "regression", "knn", "random_forest"]
+    accuracy = [("accuracy", names[j], r[0], None, None, r[j + 1]) for r in rows for j in range(4)]
+    schema = "kind string, model string, set string, predicted string, truth string, value double"
+    out = spark.createDataFrame(accuracy, schema)
+    for name, p_df in preds.items():
+        cm = C.confusion_matrix(p_df, data.levels).select(
+            F.lit("confusion").alias("kind"), F.lit(name).alias("model"), F.lit("test").alias("set"),
+            "predicted", "truth", F.col("n").cast("double").alias("value"),
+        )
+        out = out.unionByName(cm)
+    return out

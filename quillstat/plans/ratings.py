@@ -98,11 +98,14 @@ class RatingStudy:
     """Fits the additive models lazily; each piece is computed once and kept.
 
     ``lam`` fixes the film penalty; by default it is chosen by the sweep.
+    ``labelled`` supplies clean rows already split into ``train``, ``test``
+    and ``validation`` instead of the split on the rating time.
     """
 
-    events: DataFrame
-    films_catalog: DataFrame
+    events: DataFrame | None
+    films_catalog: DataFrame | None
     lam: float | None = None
+    labelled: DataFrame | None = None
     _memo: dict = field(default_factory=dict, repr=False)
 
     def _get(self, name, build):
@@ -113,7 +116,14 @@ class RatingStudy:
     # -- rows -------------------------------------------------------------
     @property
     def clean(self) -> DataFrame:
-        return self._get("clean", lambda: cut_lineage(clean_ratings(self.events, self.films_catalog).withColumn("split", split_label())))
+        """Clean rows with their ``split``; by default split on ``ts``, or the ``labelled`` rows as given."""
+
+        def build():
+            if self.labelled is not None:
+                return cut_lineage(self.labelled)
+            return cut_lineage(clean_ratings(self.events, self.films_catalog).withColumn("split", split_label()))
+
+        return self._get("clean", build)
 
     @property
     def train(self) -> DataFrame:
@@ -488,3 +498,64 @@ def holdout_coverage_repair(spark: SparkSession, folder: str) -> DataFrame:
     return repair_coverage(initial, "split", ["user_id", "movie_id"]).select(
         "user_id", "movie_id", "rating", "ts", "split", "moved"
     )
+
+
+# Labels of the nine models, as the study names them, then the final validation row.
+MODEL_LABELS = [
+    "Use the average",
+    "Add movie effects",
+    "Movie and User effects",
+    "Regularized movie effects only",
+    "Regularized movie effects and user effects",
+    "Regularized movie, user, and age of movie effects",
+    "Regularized movie, user, and genre of movie effects",
+    "Regularized movie, user, age, and genre of movie effects",
+    "Regularized movie, user, age, genre, and rater age effects",
+]
+FINAL_LABEL = "Final model on the validation set"
+OUTER_SEED = 1
+INNER_SEED = 2
+
+
+def catalog_from_lines(films: DataFrame) -> DataFrame:
+    """One catalog row per numeric id; repeated lines collapse, and a conflicting id keeps its least (title, genres)."""
+    best = films.where(F.col("movie_id").isNotNull()).groupBy("movie_id").agg(F.min(F.struct("title", "genres")).alias("f"))
+    return best.select("movie_id", "f.title", "f.genres")
+
+
+def study_splits(clean: DataFrame, p: float = 0.1, outer_seed: int = OUTER_SEED, inner_seed: int = INNER_SEED) -> DataFrame:
+    """Label clean rows ``validation`` / ``test`` / ``train`` by two seeded rating-stratified holdouts.
+
+    The outer holdout is repaired in one pass, so its users and films occur
+    in the rest; the inner holdout of the rest is the test set (not repaired).
+    """
+    from quillstat.operators.profiling import break_bin
+    from quillstat.operators.splits import exact_stratified_split
+
+    breaks = quantile_breaks(clean, "rating")
+    stratum = break_bin(F.col("rating"), breaks) if len(breaks) > 1 else F.lit(1)
+    rows = clean.withColumn("_stratum", stratum)
+    content = [c for c in clean.columns]
+    outer = exact_stratified_split(rows, "_stratum", p, outer_seed, label="_outer", chosen="holdout", rest="train", content=content)
+    outer = repair_coverage(outer, "_outer", ["user_id", "movie_id"]).drop("moved")
+    outer = cut_lineage(outer)
+    rest = outer.where(F.col("_outer") == "train").drop("_outer")
+    inner = exact_stratified_split(rest, "_stratum", p, inner_seed, label="split", chosen="test", rest="train", content=content)
+    validation = outer.where(F.col("_outer") == "holdout").drop("_outer").withColumn("split", F.lit("validation"))
+    return inner.unionByName(validation).drop("_stratum")
+
+
+def rating_study_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
+    """From raw rating and catalog lines to the RMSE of nine models on the test set and the final one on validation."""
+    from quillstat.sources.text_ingest import parse_catalog_lines, parse_rating_lines
+
+    ratings, _ = parse_rating_lines(read_table(spark, folder, "rating_lines"))
+    films, _ = parse_catalog_lines(read_table(spark, folder, "film_lines"))
+    clean = cut_lineage(clean_ratings(ratings, catalog_from_lines(films)))
+    study = RatingStudy(None, None, labelled=study_splits(clean))
+    board = rmse_table(study.score(study.test), "rating", MODEL_COLUMNS).withColumn("scored_on", F.lit("test"))
+    final = rmse_table(study.score(study.validation()), "rating", [("M9", "m9")]).withColumn("scored_on", F.lit("validation"))
+    labels = F.create_map(*[x for i, name in enumerate(MODEL_LABELS, start=1) for x in (F.lit(f"M{i}"), F.lit(name))])
+    rows = board.unionByName(final)
+    approach = F.when(F.col("scored_on") == "validation", F.lit(FINAL_LABEL)).otherwise(labels[F.col("model")])
+    return rows.select(approach.alias("approach"), "model", "rmse", "n_missing", "rmse_scored", "n", "scored_on")
