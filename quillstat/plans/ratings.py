@@ -263,8 +263,15 @@ class RatingStudy:
         if "tenure" in effects:
             starts = rows.groupBy("user_id").agg(F.min("rating_year").alias("_start"))
             scored = scored.join(starts, "user_id").withColumn("tenure", F.col("rating_year") - F.col("_start"))
+        # The penalised film effect (and so the penalty sweep) is needed only by models M4 to M9.
+        penalised = any(e in effects for e in ("age", "genre0", "genre", "tenure"))
+        film_table = (
+            self.films.select("movie_id", "b_i0", "b_i")
+            if penalised
+            else self.film_stats.select("movie_id", "b_i0", F.lit(None).cast("double").alias("b_i"))
+        )
         lookups = {
-            "film": (self.films.select("movie_id", "b_i0", "b_i"), "movie_id"),
+            "film": (film_table, "movie_id"),
             "user": (self.users.select("user_id", "b_u"), "user_id"),
             "age": (self.ages.select("age", "b_a"), "age"),
             "genre0": (self.genres0.select("genres", "b_g0"), "genres"),
