@@ -29,6 +29,15 @@ def is_valid_rating(rating: Column | str) -> Column:
     return F.coalesce(r.isin(VALID_RATINGS), F.lit(False))
 
 
+def valid_rating_filter(rating: Column | str) -> Column:
+    """Filter form of ``is_valid_rating``: a plain IN list, which Parquet scans can use.
+
+    In a WHERE clause a null rating already fails the IN test, so no
+    null handling is needed and the predicate reaches the file reader.
+    """
+    return col_of(rating).isin(VALID_RATINGS)
+
+
 def release_year(title: Column | str) -> Column:
     """First parenthesised four-digit year in a title as an int, null when absent."""
     digits = F.regexp_extract(col_of(title), TITLE_YEAR_PATTERN, 1)

@@ -149,7 +149,6 @@ def user_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("rating").alias("s"),
         F.min("ts").alias("lo"),
         F.max("ts").alias("hi"),
-        F.count_distinct("ts").alias("n_ts"),
     )
     return per_pair.groupBy("user_id").agg(
         F.sum("c").cast("bigint").alias("n"),
@@ -157,7 +156,8 @@ def user_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
         F.min("lo").alias("first_ts"),
         F.max("hi").alias("last_ts"),
         F.count(F.lit(1)).cast("bigint").alias("n_films"),
-        F.count_if(F.col("n_ts") >= 2).cast("bigint").alias("n_rerated"),
+        # Two or more distinct rating times for a film is exactly min(ts) < max(ts).
+        F.count_if(F.col("lo") < F.col("hi")).cast("bigint").alias("n_rerated"),
     )
 
 

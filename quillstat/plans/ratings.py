@@ -38,7 +38,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillstat.functions.scalar import is_valid_rating, release_year, utc_year
+from quillstat.functions.scalar import release_year, utc_year, valid_rating_filter
 from quillstat.operators.effects import best_parameter, first_minimum, key_effect, penalty_grid, penalty_sweep
 from quillstat.operators.metrics import rmse_table
 from quillstat.session import broadcast_if_small, cut_lineage, read_table, scratch_path
@@ -51,7 +51,7 @@ MODEL_COLUMNS = [(f"M{i}", f"m{i}") for i in range(1, 10)]
 
 def valid_ratings(events: DataFrame) -> DataFrame:
     """Rating rows with a half-star rating; repeated rows stay repeated."""
-    return events.where(is_valid_rating("rating"))
+    return events.where(valid_rating_filter("rating"))
 
 
 def film_years(films: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quillstat.functions.scalar import is_valid_rating, seconds_between, utc_date
+from quillstat.functions.scalar import is_valid_rating, seconds_between, utc_date, valid_rating_filter
 from quillstat.streaming.snapshots import read_result, snapshot_upsert
 
 EVENT_SCHEMA = "user_id bigint, movie_id bigint, rating double, ts bigint, received_at timestamp"
@@ -56,7 +56,7 @@ def start_ingest(
 ) -> list[StreamingQuery]:
     """Append distinct valid rows to ``table_dir``; invalid ratings to ``quarantine_dir``."""
     valid = is_valid_rating("rating")
-    distinct = events.where(valid).dropDuplicates(EVENT_COLUMNS)
+    distinct = events.where(valid_rating_filter("rating")).dropDuplicates(EVENT_COLUMNS)
     table = _run(
         distinct.writeStream.format("parquet").outputMode("append")
         .option("path", table_dir).option("checkpointLocation", f"{checkpoint_dir}/table"),
@@ -112,7 +112,7 @@ def start_daily_counts(events: DataFrame, result_dir: str, checkpoint_dir: str,
 
 def start_film_stats(events: DataFrame, result_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Running count, sum, mean and latest arrival of valid ratings per film."""
-    per_film = events.where(is_valid_rating("rating")).groupBy("movie_id").agg(
+    per_film = events.where(valid_rating_filter("rating")).groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"), F.max("received_at").alias("last_received")
     )
     out = per_film.select(
