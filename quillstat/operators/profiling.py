@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quillstat.operators.quantiles import exact_quantiles
+
 
 def distinct_counts(df: DataFrame, columns: Sequence[str], null_is_value: bool = True) -> DataFrame:
     """Exact number of distinct values per column; a null counts as one more value if present."""
@@ -99,24 +101,30 @@ def long_form(df: DataFrame, ids: Sequence[str], measures: Sequence[str], variab
     return df.unpivot(list(ids), list(measures), variable, value)
 
 
+def _quartile_table(df: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """``(variable, q1, median, q3)`` from exact order statistics; one small row per measure."""
+    q = exact_quantiles(df, measures, [0.25, 0.5, 0.75])
+    rows = [(m, q[(m, 0.25)], q[(m, 0.5)], q[(m, 0.75)]) for m in measures]
+    return df.sparkSession.createDataFrame(rows, "variable string, q1 double, median double, q3 double")
+
+
 def exact_quartile_summary(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Per measure: min, q1, median, mean, q3, max and null count over non-null values.
 
-    Quartiles interpolate linearly at position (n - 1) p.  The table is
-    unpivoted and grouped by variable; exact ``percentile`` keeps one
-    variable's values in its group, so use ``approx_quartile_summary`` when a
-    single column is too large for one task.
+    Quartiles interpolate linearly at position (n - 1) p and are exact; they
+    come from histogram refinement (``quillstat.operators.quantiles``), so no
+    task ever holds a whole column.
     """
     long = long_form(df, [], measures)
-    return long.groupBy("variable").agg(
+    simple = long.groupBy("variable").agg(
         F.min("value").alias("min"),
-        F.percentile(F.col("value"), 0.25).alias("q1"),
-        F.percentile(F.col("value"), 0.5).alias("median"),
         F.avg("value").alias("mean"),
-        F.percentile(F.col("value"), 0.75).alias("q3"),
         F.max("value").alias("max"),
         F.count_if(F.col("value").isNull()).cast("bigint").alias("n_null"),
     )
+    return simple.join(F.broadcast(_quartile_table(df, measures)), "variable").select(
+        "variable", "min", "q1", "median", "mean", "q3", "max", "n_null"
+    )
 
 
 def approx_quartile_summary(df: DataFrame, measures: Sequence[str], accuracy: int = 10_000) -> DataFrame:
@@ -139,15 +147,11 @@ def approx_quartile_summary(df: DataFrame, measures: Sequence[str], accuracy: in
 def boxplot_stats(df: DataFrame, measures: Sequence[str], whisker: float = 1.5) -> DataFrame:
     """Per measure: quartiles, IQR, whiskers at the furthest values within the fences, outliers, maximum.
 
-    Two passes: the quartiles per variable, then the fences (one small row
-    per variable, broadcast) drive conditional min / max / count.
+    Exact quartiles first (one small row per measure), then the fences,
+    broadcast, drive one conditional min / max / count aggregation.
     """
     long = long_form(df, [], measures).where(F.col("value").isNotNull())
-    quart = long.groupBy("variable").agg(
-        F.percentile(F.col("value"), 0.25).alias("q1"),
-        F.percentile(F.col("value"), 0.5).alias("median"),
-        F.percentile(F.col("value"), 0.75).alias("q3"),
-    ).withColumn("iqr", F.col("q3") - F.col("q1"))
+    quart = _quartile_table(df, measures).withColumn("iqr", F.col("q3") - F.col("q1"))
     fences = quart.select(
         "variable", (F.col("q1") - whisker * F.col("iqr")).alias("_lo"), (F.col("q3") + whisker * F.col("iqr")).alias("_hi")
     )
@@ -160,7 +164,7 @@ def boxplot_stats(df: DataFrame, measures: Sequence[str], whisker: float = 1.5)
         F.count_if(~inside_lo | ~inside_hi).cast("bigint").alias("n_outliers"),
         F.max(v).alias("max_value"),
     )
-    return quart.join(tails, "variable").select(
+    return F.broadcast(quart).join(tails, "variable").select(
         "variable", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker", "n_outliers", "max_value"
     )
 

@@ -97,3 +97,23 @@ def test_multinomial_laws(spark, sf001):
     acc = sum(r["predicted"] == r["class"] for r in rows) / len(rows)
     base = M.majority_classifier(spark, sf001).where("correct").count() / len(rows)
     assert acc >= base
+
+
+def test_exact_quantiles_match_interpolated_sort(spark):
+    import random
+
+    from quillstat.operators.quantiles import exact_quantiles
+
+    rnd = random.Random(11)
+    # Made-up values: a third of the rows share one value, the rest are spread out, plus nulls.
+    vals = [7.25] * 300 + [rnd.uniform(-50, 450) for _ in range(600)] + [None] * 5
+    df = spark.createDataFrame([(v, float(i % 3)) for i, v in enumerate(vals)], "x double, y double")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
+    got = exact_quantiles(df, ["x", "y"], probs)
+    for col, data in [("x", [v for v in vals if v is not None]), ("y", [float(i % 3) for i in range(len(vals))])]:
+        data = sorted(data)
+        for p in probs:
+            pos = (len(data) - 1) * p
+            lo, hi = int(pos), min(int(pos) + 1, len(data) - 1)
+            want = data[lo] + (pos - lo) * (data[hi] - data[lo])
+            assert abs(got[(col, p)] - want) < 1e-9
