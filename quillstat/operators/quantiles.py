@@ -14,7 +14,7 @@ range:
 Each round reads only the rows still inside some target's range, which
 shrinks by about ``BINS`` per round; a value repeated by a third of the rows
 ends the search at once.  Quantiles interpolate linearly at position
-``(n - 1) p``, as R and DuckDB do.
+``(n - 1) p`` between neighbouring order statistics.
 """
 
 from __future__ import annotations
