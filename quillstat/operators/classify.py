@@ -83,8 +83,9 @@ def fit_forest(
         featuresCol="_features", labelCol="_label", numTrees=trees, maxDepth=30, impurity="gini",
         featureSubsetStrategy=str(int(mtry)), bootstrap=True, subsamplingRate=1.0, minInstancesPerNode=1,
         minInfoGain=0.0, maxBins=max_bins, seed=int(seed),
-        # Deep trees: grow many nodes per pass over the data and keep node ids cached between levels.
-        maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10,
+        # Deep trees: grow many nodes per pass over the data and keep node ids cached between levels;
+        # with at most 30 levels, one checkpoint of the node-id cache at most bounds its lineage.
+        maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=25,
     )
     if weight:
         rf = rf.setWeightCol(weight)

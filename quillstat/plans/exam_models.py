@@ -32,7 +32,7 @@ RESAMPLES = 25
 # Trees per forest inside bootstrap tuning (75 forests); the final refit uses FOREST_TREES.
 TUNING_TREES = 100
 # Forest fits submitted at once during bootstrap tuning.
-PARALLEL_FITS = 8
+PARALLEL_FITS = 16
 
 
 class ExamData:

@@ -262,7 +262,7 @@ class RatingStudy:
         scored = rows
         if "tenure" in effects:
             starts = rows.groupBy("user_id").agg(F.min("rating_year").alias("_start"))
-            scored = scored.join(starts, "user_id").withColumn("tenure", F.col("rating_year") - F.col("_start"))
+            scored = scored.join(broadcast_if_small(starts), "user_id").withColumn("tenure", F.col("rating_year") - F.col("_start"))
         # The penalised film effect (and so the penalty sweep) is needed only by models M4 to M9.
         penalised = any(e in effects for e in ("age", "genre0", "genre", "tenure"))
         film_table = (
@@ -346,8 +346,10 @@ def rater_tenure(spark: SparkSession, folder: str) -> DataFrame:
     """Years since the user's first rating, counted within each split separately."""
     study = _study(spark, folder)
     rows = study.clean
+    # One small row per (split, user); broadcast when its size is proven, so a prolific
+    # user's rows are never gathered by a shuffle join on the user key.
     starts = rows.groupBy("split", "user_id").agg(F.min("rating_year").alias("start"))
-    return rows.join(starts, ["split", "user_id"]).select(
+    return rows.join(broadcast_if_small(starts), ["split", "user_id"]).select(
         "user_id", "movie_id", "ts", "split", "rating_year", "start", (F.col("rating_year") - F.col("start")).alias("tenure")
     )
 
