@@ -117,3 +117,11 @@ def test_exact_quantiles_match_interpolated_sort(spark):
             lo, hi = int(pos), min(int(pos) + 1, len(data) - 1)
             want = data[lo] + (pos - lo) * (data[hi] - data[lo])
             assert abs(got[(col, p)] - want) < 1e-9
+
+
+def test_shared_list_bootstrap_knn_equals_direct_search(spark, sf001):
+    data = M.ExamData(spark, sf001)
+    ks = [4, 10, 24, 44]
+    fast = {(r["resample"], r["k"]): (r["n"], r["correct"]) for r in M.knn_bootstrap_scores(data, ks, 3, 5).collect()}
+    slow = {(r["resample"], r["k"]): (r["n"], r["correct"]) for r in M.knn_bootstrap_scores_by_search(data, ks, 3, 5).collect()}
+    assert fast == slow and len(fast) == 12
