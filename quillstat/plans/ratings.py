@@ -432,6 +432,26 @@ def predict_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return study.score(study.test).select("user_id", "movie_id", "ts", "rating", F.col("m9").alias("prediction"))
 
 
+def rmse_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """Test error of the final model per genre string: where the additive model errs most.
+
+    ``rmse`` is null for a genre string with any unscored test row (an age,
+    genre or tenure unseen in training); ``rmse_scored`` uses the scored rows.
+    """
+    study = _study(spark, folder)
+    scored = study.score(study.test).withColumn("_se", F.pow(F.col("rating") - F.col("m9"), 2))
+    per = scored.groupBy("genres").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("m9").isNull()).cast("bigint").alias("n_missing"),
+        F.avg("_se").alias("_mse"),
+    )
+    return per.select(
+        "genres", "n", "n_missing",
+        F.when(F.col("n_missing") == 0, F.sqrt("_mse")).alias("rmse"),
+        F.sqrt("_mse").alias("rmse_scored"),
+    )
+
+
 def validate_final_model(spark: SparkSession, folder: str) -> DataFrame:
     """The final model, fitted on training rows, scored on the untouched validation rows."""
     study = _study(spark, folder)

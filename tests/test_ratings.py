@@ -23,6 +23,8 @@ CASES = [
     (R.rmse_leaderboard, S.RMSE_LEADERBOARD_SQL),
     (R.predict_ratings, S.PREDICT_RATINGS_SQL),
     (R.validate_final_model, S.VALIDATE_FINAL_MODEL_SQL),
+    (R.rmse_by_genre, S.RMSE_BY_GENRE_SQL),
+    (R.holdout_coverage_repair, S.HOLDOUT_COVERAGE_REPAIR_SQL),
 ]
 
 
