@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,7 +116,7 @@ def forest_classifier(
 ) -> DataFrame:
     """Random forest vote shares for each test exam."""
     data = ExamData(spark, folder)
-    model = C.fit_forest(data.train, FEATURES, "class", trees=trees, mtry=mtry, seed=seed)
+    model = C.fit_forest_stable(data.train, "exam_id", FEATURES, "class", trees=trees, mtry=mtry, seed=seed)
     return _probabilities(C.predict_classes(model, data.test, ["exam_id", "class"]), data.levels)
 
 
@@ -202,18 +203,28 @@ def knn_tuning(
 def forest_bootstrap_scores(
     data: ExamData, mtrys: Sequence[int], resamples: int, seed: int, trees: int, forest_seed: int
 ) -> DataFrame:
-    """Out-of-bag accuracy and kappa per (resample, mtry): one distributed forest fit per pair."""
+    """Out-of-bag accuracy and kappa per (resample, mtry): one distributed forest fit per pair.
+
+    Feature vectors and label indexes are built once for every resample;
+    each fit then reads its resample's drawn rows, and its out-of-bag rows are
+    scored by one count per (prediction, truth) pair.
+    """
     inbag, oob = _resampled(data, resamples, seed)
     spark = data.clean.sparkSession
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="_features")
+    label = C.label_index("class", data.levels).alias("_label")
+    fit_all = cut_lineage(
+        C.stable_layout(assembler.transform(inbag).select("resample", "exam_id", "_features", label, "weight"), ["resample", "exam_id"])
+    )
+    score_all = cut_lineage(assembler.transform(oob).select("resample", "_features", label))
 
     def one(task):
         b, m = task
-        fit_rows = inbag.where(F.col("resample") == b)
-        score_rows = oob.where(F.col("resample") == b)
-        model = C.fit_forest(fit_rows, FEATURES, "class", trees=trees, mtry=m, seed=forest_seed, weight="weight")
-        preds = C.predict_classes(model, score_rows, ["exam_id", "class"])
-        row = C.accuracy_kappa(preds).first()
-        return (b, int(m), row["accuracy"], row["kappa"])
+        model = C.forest_estimator(trees, m, forest_seed, weight="weight").fit(fit_all.where(F.col("resample") == b))
+        scored = model.transform(score_all.where(F.col("resample") == b))
+        pairs = [(r["prediction"], r["_label"], r["count"]) for r in scored.groupBy("prediction", "_label").count().collect()]
+        accuracy, kappa = C.accuracy_kappa_from_counts(pairs)
+        return (b, int(m), accuracy, kappa)
 
     # Each fit is a separate Spark job over one resample; several run at once so
     # the cluster is not idle between the small level-by-level stages of one fit.
@@ -262,7 +273,7 @@ def compare_classifiers(data: ExamData, trees: int = FOREST_TREES) -> tuple[list
     knn_test = _knn(data.train, data.test, int(k_row["k"]))
     rf_scores = forest_bootstrap_scores(data, MTRY_GRID, RESAMPLES, BOOTSTRAP_SEED, TUNING_TREES, FOREST_SEED)
     m_row = _curve(rf_scores, "mtry", prefer_larger=False).where("selected").first()
-    rf = C.fit_forest(data.train, FEATURES, "class", trees=trees, mtry=int(m_row["mtry"]), seed=FOREST_SEED)
+    rf = C.fit_forest_stable(data.train, "exam_id", FEATURES, "class", trees=trees, mtry=int(m_row["mtry"]), seed=FOREST_SEED)
     rf_test = C.predict_classes(rf, data.test, ["exam_id", "class"])
     rows = [
         ("train", _share_of(data.train, mode), _accuracy(C.predict_classes(lr, data.train, ["exam_id", "class"])), k_row["accuracy"], m_row["accuracy"]),

@@ -125,3 +125,37 @@ def test_shared_list_bootstrap_knn_equals_direct_search(spark, sf001):
     fast = {(r["resample"], r["k"]): (r["n"], r["correct"]) for r in M.knn_bootstrap_scores(data, ks, 3, 5).collect()}
     slow = {(r["resample"], r["k"]): (r["n"], r["correct"]) for r in M.knn_bootstrap_scores_by_search(data, ks, 3, 5).collect()}
     assert fast == slow and len(fast) == 12
+
+
+def test_kappa_from_counts_matches_aggregate(spark):
+    from quillstat.operators import classify as C
+
+    # Made-up predictions over three classes, including a class never predicted.
+    rows = [("A", "A")] * 5 + [("A", "B")] * 2 + [("B", "B")] * 3 + [("B", "C")] * 2 + [("A", "C")]
+    df = spark.createDataFrame(rows, "predicted string, class string")
+    agg = C.accuracy_kappa(df).first()
+    counts = {}
+    for p, t in rows:
+        counts[(p, t)] = counts.get((p, t), 0) + 1
+    acc, kappa = C.accuracy_kappa_from_counts([(p, t, c) for (p, t), c in counts.items()])
+    assert abs(acc - agg["accuracy"]) < 1e-12 and abs(kappa - agg["kappa"]) < 1e-12
+
+
+def test_forest_tuning_laws(spark, sf001):
+    out = M.forest_tuning(spark, sf001, resamples=2, trees=20).collect()
+    assert sorted(r["mtry"] for r in out) == [2, 4, 6]
+    assert sum(r["selected"] for r in out) == 1
+    assert all(0 <= r["accuracy"] <= 1 for r in out)
+    again = M.forest_tuning(spark, sf001, resamples=2, trees=20).collect()
+    assert sorted(map(tuple, again)) == sorted(map(tuple, out))
+
+
+def test_forest_classifier_repeatable_and_beats_mode(spark, sf001):
+    first = M.forest_classifier(spark, sf001, trees=30).collect()
+    second = M.forest_classifier(spark, sf001, trees=30).collect()
+    assert sorted(map(tuple, first)) == sorted(map(tuple, second))
+    for r in first:
+        assert abs(r["p_hernia"] + r["p_normal"] + r["p_spondylolisthesis"] - 1) < 1e-9
+    acc = sum(r["predicted"] == r["class"] for r in first) / len(first)
+    base = M.majority_classifier(spark, sf001).where("correct").count() / len(first)
+    assert acc >= base
