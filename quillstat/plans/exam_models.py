@@ -20,7 +20,7 @@ from quillstat.operators import classify as C
 from quillstat.operators.knn import knn_predict, neighbour_lists, vote_per_k, weighted_steps
 from quillstat.operators.splits import bootstrap_weights
 from quillstat.plans.exams import BOOTSTRAP_SEED, MEASURES, SPLIT_SEED, clean_exams, exams, split_exams
-from quillstat.session import cut_lineage, read_table
+from quillstat.session import cut_lineage, read_table, task_memory_mb
 
 FEATURES = MEASURES
 K_DEFAULT = 10
@@ -218,9 +218,14 @@ def forest_bootstrap_scores(
     )
     score_all = cut_lineage(assembler.transform(oob).select("resample", "_features", label))
 
+    # Concurrent fits share the task heap: about one per GB, at most PARALLEL_FITS.
+    parallel = max(1, min(PARALLEL_FITS, task_memory_mb(spark) // 1024))
+    stats_mb = C.forest_stats_mb(spark, parallel)
+
     def one(task):
         b, m = task
-        model = C.forest_estimator(trees, m, forest_seed, weight="weight").fit(fit_all.where(F.col("resample") == b))
+        estimator = C.forest_estimator(trees, m, forest_seed, weight="weight", stats_mb=stats_mb)
+        model = estimator.fit(fit_all.where(F.col("resample") == b))
         scored = model.transform(score_all.where(F.col("resample") == b))
         pairs = [(r["prediction"], r["_label"], r["count"]) for r in scored.groupBy("prediction", "_label").count().collect()]
         accuracy, kappa = C.accuracy_kappa_from_counts(pairs)
@@ -229,7 +234,7 @@ def forest_bootstrap_scores(
     # Each fit is a separate Spark job over one resample; several run at once so
     # the cluster is not idle between the small level-by-level stages of one fit.
     tasks = [(b, m) for b in range(1, resamples + 1) for m in mtrys]
-    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
         rows = list(pool.map(one, tasks))
     return spark.createDataFrame(rows, "resample int, mtry int, accuracy double, kappa double")
 
