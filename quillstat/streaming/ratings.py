@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quillstat.functions.scalar import is_valid_rating, seconds_between, utc_date, valid_rating_filter
-from quillstat.streaming.snapshots import read_result, snapshot_upsert
+from quillstat.streaming.snapshots import create_commit_log, read_result, snapshot_upsert
 
 EVENT_SCHEMA = "user_id bigint, movie_id bigint, rating double, ts bigint, received_at timestamp"
 EVENT_COLUMNS = ["user_id", "movie_id", "rating", "ts", "received_at"]
@@ -104,6 +104,7 @@ def start_daily_counts(events: DataFrame, result_dir: str, checkpoint_dir: str,
         F.col("n_valid").cast("bigint"),
         F.when(F.col("n_valid") > 0, F.col("_sum") / F.col("n_valid")).alias("mean_rating"),
     )
+    create_commit_log(events.sparkSession, result_dir)
     return _run(
         out.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(snapshot_upsert(result_dir, ["day"])),
         available_now,
@@ -118,6 +119,7 @@ def start_film_stats(events: DataFrame, result_dir: str, checkpoint_dir: str, av
     out = per_film.select(
         "movie_id", F.col("n").cast("bigint"), "total", (F.col("total") / F.col("n")).alias("mean_rating"), "last_received"
     )
+    create_commit_log(events.sparkSession, result_dir)
     return _run(
         out.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(snapshot_upsert(result_dir, ["movie_id"])),
         available_now,

@@ -41,6 +41,11 @@ def latest_commit(spark: SparkSession, result_dir: str, before: int | None = Non
     return None if row is None else row["b"]
 
 
+def create_commit_log(spark: SparkSession, result_dir: str) -> None:
+    """Make sure the commit log exists (appending no rows), so the first batch finds it."""
+    spark.createDataFrame([], "batch_id bigint").write.mode("append").parquet(_commits(result_dir))
+
+
 def snapshot_upsert(result_dir: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function replacing changed keys in the snapshot table."""
 
