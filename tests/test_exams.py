@@ -159,3 +159,13 @@ def test_forest_classifier_repeatable_and_beats_mode(spark, sf001):
     acc = sum(r["predicted"] == r["class"] for r in first) / len(first)
     base = M.majority_classifier(spark, sf001).where("correct").count() / len(first)
     assert acc >= base
+
+
+def test_approx_knn_agrees_with_exact(spark, sf001):
+    approx = {r["exam_id"]: r["predicted"] for r in M.approx_knn_classifier(spark, sf001).collect()}
+    exact = {r["exam_id"]: (r["predicted"], r["class"]) for r in M.knn_classifier(spark, sf001).collect()}
+    assert set(approx) == set(exact)
+    agree = sum(approx[i] == exact[i][0] for i in exact) / len(exact)
+    acc_a = sum(approx[i] == exact[i][1] for i in exact) / len(exact)
+    acc_e = sum(p == c for p, c in exact.values()) / len(exact)
+    assert agree >= 0.95 and abs(acc_a - acc_e) <= 0.02
