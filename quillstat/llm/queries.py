@@ -7,14 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillstat.llm.balanced_shards import assign_shards
 from quillstat.llm.byte_bpe import encode_decode
 from quillstat.llm.decontamination import find_benchmark_items
+from quillstat.llm.licences import scan_licences
 from quillstat.llm.line_quality import clean_lines
 from quillstat.llm.near_duplicates import near_duplicate_classes
 from quillstat.llm.repeated_passages import remove_repeated_passages
+from quillstat.llm.url_filter import judge_urls
 from quillstat.session import read_table
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+ACCEPTED_URLS = ("org/", "com/fr/")
+BLOCKED_URLS = ("example.org/es/", "example.org/en/1", "com/de/")
 
 
 def ranks_path(folder: str | None = None) -> str:
@@ -51,3 +56,28 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items found in documents, with their similarity and place."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return find_benchmark_items(docs, read_table(spark, folder, "benchmark"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document: 40 contiguous shards of nearly equal bytes."""
+    placed = assign_shards(read_table(spark, folder, "documents").select("doc_id", "text"), 40)
+    return placed.select(
+        F.col("id").alias("doc_id"),
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every page may be crawled, by rule or by the character model."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    return judge_urls(pages, accept=ACCEPTED_URLS, block=BLOCKED_URLS)
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences stated in every document."""
+    return scan_licences(read_table(spark, folder, "documents").select("doc_id", "text"))
