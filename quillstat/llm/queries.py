@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillstat.llm.balanced_shards import assign_shards
 from quillstat.llm.byte_bpe import encode_decode
+from quillstat.llm.context_tree import score_texts
 from quillstat.llm.decontamination import find_benchmark_items
 from quillstat.llm.licences import scan_licences
 from quillstat.llm.line_quality import clean_lines
 from quillstat.llm.near_duplicates import near_duplicate_classes
 from quillstat.llm.repeated_passages import remove_repeated_passages
+from quillstat.llm.toxicity import score_toxicity
 from quillstat.llm.url_filter import judge_urls
 from quillstat.session import read_table
 
@@ -81,3 +83,24 @@ def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """The licences stated in every document."""
     return scan_licences(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def _fold(folds: int) -> Column:
+    """A fixed fold of the document, from its id."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % folds
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a byte model and a word model of nine tenths of the documents."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    scored = score_texts(docs, training=_fold(10) != 0)
+    return scored.select("doc_id", (_fold(10) == 0).alias("held_out"), *scored.columns[1:])
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, learned from the labels of four fifths of them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    scored = score_toxicity(docs, read_table(spark, folder, "labels"), training=_fold(5) != 0)
+    return scored.select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
