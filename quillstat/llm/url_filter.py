@@ -129,15 +129,16 @@ def judge_urls(pages: DataFrame, accept: Sequence[str], block: Sequence[str], id
 def calibrated_threshold(bins: list[tuple[int, int, int]]) -> int:
     """The lowest bin to accept, from (bin, accepted, blocked) counts in order; 0 without both kinds.
 
-    Of equally good thresholds the one closest to 0 wins.
+    Between two bins every threshold does the same; the one closest to 0 is taken.
     """
     good, bad = sum(b[1] for b in bins), sum(b[2] for b in bins)
     if not good or not bad:
         return 0
-    best, out, below_good, below_bad = -1.0, 0, 0, 0
+    best, out, below_good, below_bad, last = -1.0, 0, 0, 0, bins[0][0] - 1
     for bin_, n_good, n_bad in [*bins, (bins[-1][0] + 1, 0, 0)]:
         value = (good - below_good) / good + below_bad / bad
-        if (value, -abs(bin_)) > (best, -abs(out)):
-            best, out = value, bin_
-        below_good, below_bad = below_good + n_good, below_bad + n_bad
+        nearest = min(max(0, last + 1), bin_)
+        if (value, -abs(nearest)) > (best, -abs(out)):
+            best, out = value, nearest
+        below_good, below_bad, last = below_good + n_good, below_bad + n_bad, bin_
     return out
