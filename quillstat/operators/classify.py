@@ -19,7 +19,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quillstat.session import task_memory_mb
 
 
 def class_levels(df: DataFrame, label: str) -> list[str]:
@@ -69,11 +68,8 @@ def fit_multinomial(train: DataFrame, features: Sequence[str], label: str, max_i
     return _pipeline(features, label, levels, lr).fit(train)
 
 
-def forest_stats_mb(spark, concurrent_fits: int = 1) -> int:
-    """Split-statistics budget per forest pass: a quarter of the task heap shared by the fits running at once."""
-    budget = task_memory_mb(spark) // (4 * max(1, concurrent_fits))
-    return int(min(1024, max(32, budget)))
-
+# Split statistics of one pass over the data. A forest depends on it, so it is the same on every machine.
+FOREST_STATS_MB = 256
 
 # Rows per partition of a forest's input when its layout is fixed.
 ROWS_PER_PARTITION = 200_000
@@ -93,13 +89,11 @@ def stable_layout(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def forest_estimator(
-    trees: int = 500, mtry: int = 4, seed: int = 1, weight: str | None = None, max_bins: int = 64, stats_mb: int = 256
+    trees: int = 500, mtry: int = 4, seed: int = 1, weight: str | None = None, max_bins: int = 256
 ) -> RandomForestClassifier:
     """Random forest of unpruned Gini trees on bootstrap samples, ``mtry`` features per split.
 
     Reads ``_features`` (a vector) and ``_label`` (the alphabetical class index).
-    ``stats_mb`` bounds the split statistics gathered per pass; more lets one
-    pass grow more nodes (see ``forest_stats_mb``).
     """
     rf = RandomForestClassifier(
         featuresCol="_features", labelCol="_label", numTrees=trees, maxDepth=30, impurity="gini",
@@ -107,7 +101,7 @@ def forest_estimator(
         minInfoGain=0.0, maxBins=max_bins, seed=int(seed),
         # Deep trees: grow many nodes per pass over the data and keep node ids cached between levels;
         # with at most 30 levels, one checkpoint of the node-id cache at most bounds its lineage.
-        maxMemoryInMB=int(stats_mb), cacheNodeIds=True, checkpointInterval=25,
+        maxMemoryInMB=FOREST_STATS_MB, cacheNodeIds=True, checkpointInterval=25,
     )
     return rf.setWeightCol(weight) if weight else rf
 
@@ -120,11 +114,11 @@ def fit_forest(
     mtry: int = 4,
     seed: int = 1,
     weight: str | None = None,
-    max_bins: int = 64,
+    max_bins: int = 256,
 ) -> PipelineModel:
     """Random forest of unpruned Gini trees on bootstrap samples, ``mtry`` features per split."""
     levels = class_levels(train, label)
-    rf = forest_estimator(trees, mtry, seed, weight, max_bins, forest_stats_mb(train.sparkSession))
+    rf = forest_estimator(trees, mtry, seed, weight, max_bins)
     return _pipeline(features, label, levels, rf).fit(train)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillstat.operators.quantiles import exact_quantiles
@@ -50,12 +50,12 @@ def fixed_breaks_histogram(df: DataFrame, column: str, breaks: Sequence[float])
     """``(bin, lower, upper, n, share)`` for every bin between consecutive breaks, empty bins included."""
     spark = df.sparkSession
     counts = df.select(break_bin(F.col(column), breaks).alias("bin")).where(F.col("bin").isNotNull()).groupBy("bin").count()
+    total = df.where(F.col(column).isNotNull()).count()  # values outside the breaks count too
     edges = spark.createDataFrame(
         [(i, float(breaks[i - 1]), float(breaks[i])) for i in range(1, len(breaks))], "bin int, lower double, upper double"
     )
     table = edges.join(counts, "bin", "left").select("bin", "lower", "upper", F.coalesce(F.col("count"), F.lit(0)).alias("n"))
-    total = F.sum("n").over(Window.partitionBy(F.lit(0)))
-    return table.select("bin", "lower", "upper", "n", F.when(total > 0, F.col("n") / total).alias("share"))
+    return table.select("bin", "lower", "upper", "n", (F.col("n") / F.lit(total or None)).cast("double").alias("share"))
 
 
 def log_count_histogram(df: DataFrame, key: str, bins: int = 25) -> DataFrame:

@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from quillstat.session import cut_lineage
 
 BINS = 4096
-MAX_ROUNDS = 64
 
 
 def order_statistics(long: DataFrame, targets: list[tuple[str, int]]) -> dict[tuple[str, int], float]:
@@ -42,7 +41,7 @@ def order_statistics(long: DataFrame, targets: list[tuple[str, int]]) -> dict[tu
     state = {t: (bounds[t[0]][0], bounds[t[0]][1], t[1]) for t in wanted}
     found: dict[tuple[str, int], float] = {}
     active = long
-    for _ in range(MAX_ROUNDS):
+    while True:
         open_targets = [t for t in wanted if t not in found]
         for t in open_targets:
             lo, hi, _need = state[t]
@@ -67,9 +66,12 @@ def order_statistics(long: DataFrame, targets: list[tuple[str, int]]) -> dict[tu
         chosen = hist.where(F.col("cum") > F.col("need")).groupBy("tid").agg(
             F.min_by(F.struct("vmin", "vmax", (F.col("need") - F.col("cum") + F.col("n")).alias("left")), F.col("bin")).alias("b")
         )
+        before = dict(state)
         for r in chosen.collect():
             t = open_targets[r["tid"]]
             state[t] = (r["b"]["vmin"], r["b"]["vmax"], r["b"]["left"])
+        if state == before:
+            raise ValueError("quantiles need finite values")
         # Continue from the rows still inside some target's range only.
         keep_rows = None
         for t in open_targets:

@@ -30,8 +30,7 @@ MTRY_GRID = [2, 4, 6]
 FOREST_TREES = 500
 FOREST_SEED = 1
 RESAMPLES = 25
-# Trees per forest inside bootstrap tuning (75 forests); the final refit uses FOREST_TREES.
-TUNING_TREES = 100
+TUNING_TREES = FOREST_TREES
 # Forest fits submitted at once during bootstrap tuning.
 PARALLEL_FITS = 16
 # Shared neighbour lists for bootstrap kNN reach this many times the largest k.
@@ -101,7 +100,9 @@ def class_error_breakdown(spark: SparkSession, folder: str, k: int = K_DEFAULT)
 
 def _probabilities(preds: DataFrame, levels: Sequence[str]) -> DataFrame:
     cols = C.probability_columns(levels)
-    return preds.select("exam_id", "class", "predicted", *cols)
+    # a class without training exams has no column of its own and probability 0
+    known = [F.col(c) if c in preds.columns else F.lit(0.0).alias(c) for c in cols]
+    return preds.select("exam_id", "class", "predicted", *known)
 
 
 def multinomial_classifier(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,17 +215,22 @@ def forest_bootstrap_scores(
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="_features")
     label = C.label_index("class", data.levels).alias("_label")
     fit_all = cut_lineage(
-        C.stable_layout(assembler.transform(inbag).select("resample", "exam_id", "_features", label, "weight"), ["resample", "exam_id"])
+        # every drawn copy is a row of its own, so that copies enter a tree independently
+        C.stable_layout(
+            assembler.transform(inbag)
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("weight").cast("int"))))
+            .select("resample", "exam_id", "copy", "_features", label),
+            ["resample", "exam_id", "copy"],
+        )
     )
     score_all = cut_lineage(assembler.transform(oob).select("resample", "_features", label))
 
     # Concurrent fits share the task heap: about one per GB, at most PARALLEL_FITS.
     parallel = max(1, min(PARALLEL_FITS, task_memory_mb(spark) // 1024))
-    stats_mb = C.forest_stats_mb(spark, parallel)
 
     def one(task):
         b, m = task
-        estimator = C.forest_estimator(trees, m, forest_seed, weight="weight", stats_mb=stats_mb)
+        estimator = C.forest_estimator(trees, m, forest_seed)
         model = estimator.fit(fit_all.where(F.col("resample") == b))
         scored = model.transform(score_all.where(F.col("resample") == b))
         pairs = [(r["prediction"], r["_label"], r["count"]) for r in scored.groupBy("prediction", "_label").count().collect()]

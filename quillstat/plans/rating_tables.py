@@ -9,6 +9,7 @@ merge is a partial aggregation, so a prolific pair is combined map-side.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,10 +55,26 @@ def upsert_latest(spark: SparkSession, table_dir: str, version: int, batch_rows:
     return spark.read.parquet(f"{table_dir}/v={version:06d}")
 
 
+def next_version(spark: SparkSession, table_dir: str) -> int:
+    """One more than the newest version of the table, or 0 if the folder holds none."""
+    try:
+        versions = spark.read.parquet(table_dir)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return 0
+        raise
+    newest = versions.agg(F.max("v")).first()[0]
+    return 0 if newest is None else int(newest) + 1
+
+
 def latest_rating_upsert(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
-    """The current rating of every (user, film) pair, merged from all valid rating events into a new table."""
+    """The current rating of every (user, film) pair: all valid rating events merged into the table in ``table_dir``.
+
+    The newest version there is merged with the events and written as the next one; without a folder, a new table starts.
+    """
     target = table_dir or scratch_path(spark, "latest-ratings")
-    return upsert_latest(spark, target, 0, read_table(spark, folder, "rating_events")).select(*LATEST_COLUMNS)
+    version = next_version(spark, target) if table_dir else 0
+    return upsert_latest(spark, target, version, read_table(spark, folder, "rating_events")).select(*LATEST_COLUMNS)
 
 
 def _int_ids(rows: DataFrame, column: str) -> tuple[DataFrame, DataFrame | None]:

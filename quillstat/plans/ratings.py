@@ -270,16 +270,17 @@ class RatingStudy:
             if penalised
             else self.film_stats.select("movie_id", "b_i0", F.lit(None).cast("double").alias("b_i"))
         )
+        # each effect is fitted only when it is asked for
         lookups = {
-            "film": (film_table, "movie_id"),
-            "user": (self.users.select("user_id", "b_u"), "user_id"),
-            "age": (self.ages.select("age", "b_a"), "age"),
-            "genre0": (self.genres0.select("genres", "b_g0"), "genres"),
-            "genre": (self.genres.select("genres", "b_g"), "genres"),
-            "tenure": (self.tenures.select("tenure", "b_ra"), "tenure"),
+            "film": lambda: (film_table, "movie_id"),
+            "user": lambda: (self.users.select("user_id", "b_u"), "user_id"),
+            "age": lambda: (self.ages.select("age", "b_a"), "age"),
+            "genre0": lambda: (self.genres0.select("genres", "b_g0"), "genres"),
+            "genre": lambda: (self.genres.select("genres", "b_g"), "genres"),
+            "tenure": lambda: (self.tenures.select("tenure", "b_ra"), "tenure"),
         }
         for name in effects:
-            table, key = lookups[name]
+            table, key = lookups[name]()
             scored = scored.join(broadcast_if_small(table), key, "left")
         for name, cols in [("film", ["b_i0", "b_i"]), ("user", ["b_u"]), ("age", ["b_a"]), ("genre0", ["b_g0"]), ("genre", ["b_g"]), ("tenure", ["b_ra"])]:
             if name not in effects:

@@ -10,9 +10,7 @@ where it stopped: no row is lost and none is written twice.
   sends null or out-of-range ratings to a quarantine.
 * ``start_late_quarantine`` writes rows that arrive more than seven days
   after they were made, with their lateness in seconds.
-* ``start_daily_counts`` counts on-time rows per UTC day of the rating time;
-  the event-time watermark of seven days lets the state of finished days
-  be dropped.
+* ``start_daily_counts`` counts on-time rows per UTC day of the rating time.
 * ``start_film_stats`` keeps a running count, sum and latest arrival per
   film.
 
@@ -22,7 +20,7 @@ tables (``quillstat.streaming.snapshots``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -62,7 +60,7 @@ def start_ingest(
         .option("path", table_dir).option("checkpointLocation", f"{checkpoint_dir}/table"),
         available_now,
     )
-    invalid = events.where(~valid).withColumn(
+    invalid = events.where(~valid).dropDuplicates(EVENT_COLUMNS).withColumn(
         "reason", F.when(F.col("rating").isNull(), F.lit("null_rating")).otherwise(F.lit("rating_out_of_range"))
     )
     quarantine = _run(
@@ -77,9 +75,14 @@ def with_lateness(events: DataFrame) -> DataFrame:
     return events.withColumn("lateness_s", seconds_between("received_at", "ts"))
 
 
+def is_late() -> Column:
+    """True for rows that arrive more than seven days after ``ts``, to the microsecond."""
+    return F.unix_micros("received_at") - F.col("ts") * 1_000_000 > LATE_SECONDS * 1_000_000
+
+
 def start_late_quarantine(events: DataFrame, quarantine_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Append rows arriving more than seven days after ``ts``, with ``lateness_s``."""
-    late = with_lateness(events).where(F.col("lateness_s") > LATE_SECONDS).select(*EVENT_COLUMNS, "lateness_s")
+    late = with_lateness(events).where(is_late()).select(*EVENT_COLUMNS, "lateness_s")
     return _run(
         late.writeStream.format("parquet").outputMode("append")
         .option("path", quarantine_dir).option("checkpointLocation", checkpoint_dir),
@@ -89,17 +92,15 @@ def start_late_quarantine(events: DataFrame, quarantine_dir: str, checkpoint_dir
 
 def start_daily_counts(events: DataFrame, result_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Per UTC day of ``ts``: on-time rows, valid rows and their mean, kept in a keyed result table."""
-    on_time = with_lateness(events).where(F.col("lateness_s") <= LATE_SECONDS)
-    timed = on_time.withColumn("event_time", F.timestamp_seconds("ts")).withWatermark("event_time", "7 days")
+    # No watermark: one rating dated ahead would advance it and drop rows that are on time. State is a record per day.
     valid = is_valid_rating("rating")
-    daily = timed.groupBy(F.window("event_time", "1 day")).agg(
+    daily = events.where(~is_late()).groupBy(utc_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(valid).alias("n_valid"),
         F.sum(F.when(valid, F.col("rating"))).alias("_sum"),
     )
-    # Day windows start at UTC midnight; the day is taken from epoch seconds, not the session zone.
     out = daily.select(
-        utc_date(F.unix_seconds(F.col("window.start"))).alias("day"),
+        "day",
         F.col("n_rows").cast("bigint"),
         F.col("n_valid").cast("bigint"),
         F.when(F.col("n_valid") > 0, F.col("_sum") / F.col("n_valid")).alias("mean_rating"),

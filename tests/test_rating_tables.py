@@ -36,3 +36,13 @@ def test_factorization_beats_mean_and_is_repeatable(spark, sf001):
     assert rmse < base
     again = T.factorization_rating_model(spark, sf001).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, rows))
+
+
+def test_upsert_merges_into_the_newest_version(spark, sf0001, tmp_path):
+    table = str(tmp_path / "latest")
+    first = T.latest_rating_upsert(spark, sf0001, table)
+    pairs, total = first.count(), first.agg({"n_ratings": "sum"}).first()[0]
+    again = T.latest_rating_upsert(spark, sf0001, table)
+    assert again.count() == pairs
+    assert again.agg({"n_ratings": "sum"}).first()[0] == 2 * total
+    assert T.next_version(spark, table) == 2
