@@ -74,6 +74,17 @@ def knn_classifier(spark: SparkSession, folder: str, k: int = K_DEFAULT) -> Data
     return _knn(data.train, data.test, k).select("exam_id", "class", "predicted", "n_neighbours")
 
 
+def knn_scaled_classifier(spark: SparkSession, folder: str, k: int = K_DEFAULT) -> DataFrame:
+    """kNN vote over measurements standardised by their training mean and deviation; constant ones do not count."""
+    data = ExamData(spark, folder)
+    stats = data.train.agg(*[F.avg(f).alias(f"mean_{f}") for f in FEATURES], *[F.stddev_samp(f).alias(f"sd_{f}") for f in FEATURES]).first()
+    scaled = {
+        f: (F.col(f) - stats[f"mean_{f}"]) / stats[f"sd_{f}"] if stats[f"sd_{f}"] else F.lit(0.0) for f in FEATURES
+    }
+    preds = _knn(data.train.withColumns(scaled), data.test.withColumns(scaled), k)
+    return preds.select("exam_id", "class", "predicted", "n_neighbours")
+
+
 def approx_knn_classifier(spark: SparkSession, folder: str, k: int = K_DEFAULT) -> DataFrame:
     """kNN vote from each test exam's first grid block holding k exams: one join, nearly always exact."""
     data = ExamData(spark, folder)

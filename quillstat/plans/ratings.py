@@ -453,6 +453,24 @@ def rmse_by_genre(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def rating_residual_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Test error of the final model by rater tenure and film age in decades.
+
+    ``rmse`` is null for a segment with any unscored test row; the last two columns use the scored rows.
+    """
+    study = _study(spark, folder)
+    error = F.col("rating") - F.col("m9")
+    band = (F.col("age") - F.col("age") % 10).cast("int").alias("age_band")
+    per = study.score(study.test).groupBy(F.col("tenure").cast("int").alias("tenure"), band).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("m9").isNull()).cast("bigint").alias("n_missing"),
+        F.sqrt(F.avg(error * error)).alias("rmse_scored"),
+        F.avg(error).alias("mean_error"),
+    )
+    rmse = F.when(F.col("n_missing") == 0, F.col("rmse_scored")).alias("rmse")
+    return per.select("tenure", "age_band", "n", "n_missing", rmse, "rmse_scored", "mean_error")
+
+
 def validate_final_model(spark: SparkSession, folder: str) -> DataFrame:
     """The final model, fitted on training rows, scored on the untouched validation rows."""
     study = _study(spark, folder)

@@ -68,7 +68,7 @@ def _scored(rows: str) -> str:
 sr AS (
   SELECT r.*, r.rating_year - min(r.rating_year) OVER (PARTITION BY r.user_id) AS tenure FROM {rows} r),
 sj AS (
-  SELECT sr.user_id, sr.movie_id, sr.ts, sr.rating, sr.genres, f.b_i0, f.b_i, u.b_u, a.b_a, g0.b_g0, g.b_g, tn.b_ra
+  SELECT sr.user_id, sr.movie_id, sr.ts, sr.rating, sr.genres, sr.age, sr.tenure, f.b_i0, f.b_i, u.b_u, a.b_a, g0.b_g0, g.b_g, tn.b_ra
   FROM sr LEFT JOIN films_eff f USING (movie_id) LEFT JOIN users u USING (user_id)
   LEFT JOIN ages a ON a.age = sr.age LEFT JOIN genres0 g0 ON g0.genres = sr.genres
   LEFT JOIN genres1 g ON g.genres = sr.genres LEFT JOIN tenures tn ON tn.tenure = sr.tenure),
@@ -133,6 +133,12 @@ SELECT genres, count(*) AS n, count(*) FILTER (WHERE m9 IS NULL) AS n_missing,
        sqrt(avg(power(rating - m9, 2))) AS rmse_scored
 FROM sp GROUP BY genres"""
 
+RATING_RESIDUAL_BY_SEGMENT_SQL = f"""WITH {_CLEAN}, {_SWEEP}, {_EFFECTS}, {_scored('test')}
+SELECT tenure, CAST(age - age % 10 AS INTEGER) AS age_band, count(*) AS n, count(*) FILTER (WHERE m9 IS NULL) AS n_missing,
+       CASE WHEN count(*) FILTER (WHERE m9 IS NULL) = 0 THEN sqrt(avg(power(rating - m9, 2))) END AS rmse,
+       sqrt(avg(power(rating - m9, 2))) AS rmse_scored, avg(rating - m9) AS mean_error
+FROM sp GROUP BY ALL"""
+
 PREDICT_RATINGS_SQL = f"""WITH {_CLEAN}, {_SWEEP}, {_EFFECTS}, {_scored('test')}
 SELECT user_id, movie_id, ts, rating, m9 AS prediction FROM sp"""
 
