@@ -19,6 +19,9 @@ from quillstat.plans.ratings import RatingStudy, valid_ratings
 from quillstat.session import cut_lineage, read_table, scratch_path
 
 LATEST_COLUMNS = ["user_id", "movie_id", "rating", "ts", "received_at", "n_ratings"]
+LATEST_SCHEMA = "user_id bigint, movie_id bigint, rating double, ts bigint, received_at timestamp, n_ratings bigint"
+# Folders that the table is cut into by a hash of its key; the same for the life of a table.
+BUCKETS = 64
 
 # Reference SQL (DuckDB dialect): the latest valid rating per pair and the pair's row count.
 LATEST_RATING_UPSERT_SQL = """
@@ -44,37 +47,56 @@ def merge_latest(table: DataFrame, batch: DataFrame) -> DataFrame:
     return merged.select("user_id", "movie_id", "w.rating", "w.ts", "w.received_at", F.col("n_ratings").cast("bigint"))
 
 
-def upsert_latest(spark: SparkSession, table_dir: str, version: int, batch_rows: DataFrame) -> DataFrame:
-    """Merge valid ``batch_rows`` into version ``version - 1`` of the table and write ``version``."""
-    batch = as_latest(valid_ratings(batch_rows))
-    if version > 0:
-        current = spark.read.parquet(f"{table_dir}/v={version - 1:06d}")
-    else:
-        current = spark.createDataFrame([], batch.schema)
-    merge_latest(current, batch).write.mode("overwrite").parquet(f"{table_dir}/v={version:06d}")
-    return spark.read.parquet(f"{table_dir}/v={version:06d}")
+def _buckets(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("bucket", F.pmod(F.xxhash64("user_id", "movie_id"), F.lit(BUCKETS)).cast("int"))
 
 
-def next_version(spark: SparkSession, table_dir: str) -> int:
-    """One more than the newest version of the table, or 0 if the folder holds none."""
+def _sources(spark: SparkSession, table_dir: str) -> dict[int, int]:
+    """The newest version of every bucket that holds rows; empty if the folder holds no table."""
     try:
-        versions = spark.read.parquet(table_dir)
+        held = spark.read.parquet(table_dir)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return 0
+            return {}
         raise
-    newest = versions.agg(F.max("v")).first()[0]
-    return 0 if newest is None else int(newest) + 1
+    return {r["bucket"]: r["v"] for r in held.groupBy("bucket").agg(F.max("v").alias("v")).collect()}
+
+
+def _read_buckets(spark: SparkSession, table_dir: str, sources: dict[int, int]) -> DataFrame:
+    """The rows of the given buckets, each from its own version."""
+    if not sources:
+        return spark.createDataFrame([], LATEST_SCHEMA)
+    paths = [f"{table_dir}/v={v}/bucket={bucket}" for bucket, v in sorted(sources.items())]
+    return spark.read.schema(LATEST_SCHEMA).parquet(*paths)
+
+
+def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current table: the newest version of every bucket."""
+    return _read_buckets(spark, table_dir, _sources(spark, table_dir))
+
+
+def upsert_latest(spark: SparkSession, table_dir: str, batch_rows: DataFrame) -> DataFrame:
+    """Merge valid ``batch_rows`` into the table in ``table_dir`` and return the table.
+
+    Rows lie in ``BUCKETS`` folders by a hash of their key. Only buckets that the batch touches are read and written
+    again, as a new version; the others stay. A missing folder is an empty table.
+    """
+    batch = _buckets(as_latest(valid_ratings(batch_rows)))
+    touched = {r["bucket"] for r in batch.select("bucket").distinct().collect()}
+    sources = _sources(spark, table_dir)
+    version = max(sources.values(), default=-1) + 1
+    current = _read_buckets(spark, table_dir, {b: v for b, v in sources.items() if b in touched})
+    merged = _buckets(merge_latest(current, batch))
+    merged.repartition("bucket").write.partitionBy("bucket").parquet(f"{table_dir}/v={version}")
+    return read_latest(spark, table_dir)
 
 
 def latest_rating_upsert(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
     """The current rating of every (user, film) pair: all valid rating events merged into the table in ``table_dir``.
 
-    The newest version there is merged with the events and written as the next one; without a folder, a new table starts.
+    Without a folder, a new table starts.
     """
-    target = table_dir or scratch_path(spark, "latest-ratings")
-    version = next_version(spark, target) if table_dir else 0
-    return upsert_latest(spark, target, version, read_table(spark, folder, "rating_events")).select(*LATEST_COLUMNS)
+    return upsert_latest(spark, table_dir or scratch_path(spark, "latest-ratings"), read_table(spark, folder, "rating_events"))
 
 
 def _int_ids(rows: DataFrame, column: str) -> tuple[DataFrame, DataFrame | None]:

@@ -17,8 +17,8 @@ def test_latest_independent_of_batch_split(spark, sf001):
     target = scratch_path(spark, "latest-split")
     # Three batches in reverse time order.
     parts = [events.where(F.col("ts") % 3 == i) for i in (2, 0, 1)]
-    for version, part in enumerate(parts):
-        out = T.upsert_latest(spark, target, version, part)
+    for part in parts:
+        out = T.upsert_latest(spark, target, part)
     one = T.latest_rating_upsert(spark, sf001)
     assert sorted(map(tuple, out.select(*T.LATEST_COLUMNS).collect())) == sorted(map(tuple, one.collect()))
 
@@ -45,4 +45,17 @@ def test_upsert_merges_into_the_newest_version(spark, sf0001, tmp_path):
     again = T.latest_rating_upsert(spark, sf0001, table)
     assert again.count() == pairs
     assert again.agg({"n_ratings": "sum"}).first()[0] == 2 * total
-    assert T.next_version(spark, table) == 2
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, sf0001, tmp_path):
+    table = str(tmp_path / "latest")
+    before = {r[:2]: r for r in map(tuple, T.latest_rating_upsert(spark, sf0001, table).collect())}
+    user, film, _, ts, *_ = next(iter(before.values()))
+    newer = spark.createDataFrame(
+        [(user, film, 0.5, ts + 1, None)], "user_id long, movie_id long, rating double, ts long, received_at timestamp"
+    )
+    after = {r[:2]: r for r in map(tuple, T.upsert_latest(spark, table, newer).collect())}
+    assert len(list((tmp_path / "latest" / "v=1").glob("bucket=*"))) == 1
+    assert after.pop((user, film))[2:4] == (0.5, ts + 1)
+    before.pop((user, film))
+    assert after == before
