@@ -70,6 +70,10 @@ def _spans(batch: pa.RecordBatch) -> pa.RecordBatch:
     word = (starts - words.first[owner]).astype(np.int32)
     order = np.lexsort((word, keys, spans))
     spans, keys, word = spans[order], keys[order], word[order]
+    # a repeated row is the same document, not a copy
+    fresh = np.ones(len(spans), dtype=bool)
+    fresh[1:] = (spans[1:] != spans[:-1]) | (keys[1:] != keys[:-1]) | (word[1:] != word[:-1])
+    spans, keys, word = spans[fresh], keys[fresh], word[fresh]
     known = np.r_[False, spans[1:] == spans[:-1]] if len(spans) else np.zeros(0, dtype=bool)
     own = mix(keys.view(np.uint64) + word.astype(np.uint64))
     return pa.record_batch(
@@ -80,12 +84,13 @@ def _spans(batch: pa.RecordBatch) -> pa.RecordBatch:
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(key, words): where spans start in a document (key, text) that occurred before, as word numbers.
 
-    "Before" follows the order of the keys, so the result does not depend on partitioning.
+    "Before" follows the order of the keys, so the result does not depend on partitioning. Rows with the same key are one
+    document: their equal spans rank alike, so none comes before the other.
     """
     spans = docs.mapInArrow(per_slice(_spans, "text"), "span long, key long, word int, known boolean")
-    earlier = F.row_number().over(Window.partitionBy("span").orderBy("key", "word"))
+    earlier = F.rank().over(Window.partitionBy("span").orderBy("key", "word"))
     again = spans.withColumn("earlier", earlier).where("earlier > 1 OR known")
-    return again.groupBy("key").agg(F.collect_list("word").alias("words"))
+    return again.groupBy("key").agg(F.collect_set("word").alias("words"))
 
 
 def _cut(texts: pa.Array, found: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -129,7 +134,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     key, found, count = (free_name(docs, c) for c in ("span_key", "span_words", "removed_words"))
     keyed = docs.withColumn(key, row_key(id_column, text_column))
     once = keyed.select(F.col(key).alias("key"), F.col(text_column).alias("text"))
-    spans = repeated_spans(once).select(F.col("key").alias(key), F.array_distinct("words").alias(found))
+    spans = repeated_spans(once).select(F.col("key").alias(key), F.col("words").alias(found))
     joined, names = keyed.join(spans, key, "left").drop(key), docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
