@@ -1,7 +1,7 @@
-"""Removal of passages that repeat within and across documents, by sliding sentence spans.
+"""Removal of passages that repeat within and across documents, by sliding spans.
 
-Texts are cut into sentence pieces. From every piece a span runs over as many consecutive pieces as it
-needs to hold ``SPAN_WORDS`` words, two at least. Equal spans are found by a global sort of their hashes, and
+Texts are cut into pieces: at punctuation, and where that is rare, at words chosen by their hashes. From every piece a
+span runs over as many consecutive pieces as it needs to hold ``SPAN_WORDS`` words. Equal spans are found by a global sort of their hashes, and
 all pieces covered by a span that occurred before are removed.
 """
 
@@ -22,13 +22,32 @@ from quillstat.llm.words import Words, mix, run_hashes, slices, words_of
 SPAN_WORDS = 20
 # Commas count, so that a passage pasted into the middle of a sentence loses little at its edges.
 PIECE_ENDS = np.isin(np.arange(256), np.frombuffer(b".!?;:,", dtype=np.uint8))
-
-
-def sentence_pieces(words: Words) -> np.ndarray:
+# Away from such ends (CLEAR words on both sides), a piece ends at the word with the smallest hash of any CHOICE
+# consecutive words. Only words close by decide, so a passage of 50 words holds a whole span wherever it is pasted:
+# the first end inside comes after at most CHOICE - 1 + CHOICE + CLEAR words, the last within CHOICE of the span's size.
+CHOICE = 7
+CLEAR = 4
+
+
+def _chosen_words(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Which words have the smallest hash of some ``CHOICE`` consecutive words; nothing beyond a text's edge counts."""
+    n = len(hashes)
+    reach = np.zeros(n, dtype=np.int8)
+    for left in (True, False):
+        open_ = np.ones(n, dtype=bool)
+        for k in range(1, min(CHOICE, n)):
+            near, far = (slice(k, n), slice(0, n - k)) if left else (slice(0, n - k), slice(k, n))
+            open_[near] &= (hashes[far] >= hashes[near]) | (owner[far] != owner[near])
+            reach += open_
+        reach += max(CHOICE - n, 0)
+    return reach >= CHOICE - 1
+
+
+def text_pieces(words: Words) -> np.ndarray:
     """Index of the first word of every piece, and the number of words as a last entry.
 
     A piece ends after a word with one of ``.!?;:,`` among its last four bytes, at a line
-    break and at the end of a text.
+    break, at the end of a text and, far from all these, after words chosen by their hashes.
     """
     n = len(words.starts)
     if not n:
@@ -39,15 +58,19 @@ def sentence_pieces(words: Words) -> np.ndarray:
         ends |= (at >= words.starts) & PIECE_ENDS[words.data[np.maximum(at, 0)]]
     lines = np.cumsum(words.data == 0x0A)
     ends[:-1] |= lines[words.starts[1:]] > lines[words.ends[:-1] - 1]
+    ends[words.first[1:][words.counts > 0] - 1] = True
+    marks = np.r_[0, np.cumsum(ends)]
+    at = np.arange(n)
+    clear = marks[np.minimum(at + CLEAR + 1, n)] == marks[np.maximum(at - CLEAR, 0)]
+    ends |= clear & _chosen_words(words.hashes(), words.owner)
     return np.r_[0, np.flatnonzero(ends[:-1]) + 1, n]
 
 
 def span_ends(words: Words, pieces: np.ndarray) -> np.ndarray:
     """For the span that starts at each piece, the piece after its last; 0 where the text is too short."""
-    count = len(pieces) - 1
-    if not count:
+    if len(pieces) < 2:
         return np.zeros(0, dtype=np.int64)
-    stop = np.maximum(np.searchsorted(pieces, pieces[:-1] + SPAN_WORDS), np.arange(count) + 2)
+    stop = np.searchsorted(pieces, pieces[:-1] + SPAN_WORDS)
     owner = np.searchsorted(words.first, pieces[:-1], side="right") - 1
     text_stop = np.searchsorted(pieces, words.first[owner + 1])
     return np.where(stop <= text_stop, stop, 0)
@@ -60,7 +83,7 @@ def _spans(batch: pa.RecordBatch) -> pa.RecordBatch:
     repeat; they get a span hash of their own, so that a very frequent passage is one row for each batch.
     """
     words = words_of(batch.column("text"))
-    pieces = sentence_pieces(words)
+    pieces = text_pieces(words)
     stops = span_ends(words, pieces)
     some = np.flatnonzero(stops)
     starts = pieces[some]
@@ -96,7 +119,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 def _cut(texts: pa.Array, found: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Texts without the pieces covered by the spans that start at the given words; words removed from each."""
     words = words_of(texts)
-    pieces = sentence_pieces(words)
+    pieces = text_pieces(words)
     stops = span_ends(words, pieces)
     found = found.cast(pa.list_(pa.int64()))
     owner = np.repeat(np.arange(len(texts)), pc.list_value_length(found).fill_null(0).to_numpy())
@@ -128,7 +151,8 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
 
     Every passage stays where it occurs first, in an order of the documents that depends only on their ids and
     texts. Documents without a repeated passage keep their text byte for byte; the others lose whole
-    pieces with the white space after them. A whole copy ends up empty. Null and empty texts stay as they are. Rows equal in
+    pieces with the white space after them. A whole copy of
+    ``SPAN_WORDS`` words or more ends up empty. Null and empty texts stay as they are. Rows equal in
     id and text count as one document and both keep it. If ``removed_words`` is taken, it gets underscores in front.
     """
     key, found, count = (free_name(docs, c) for c in ("span_key", "span_words", "removed_words"))
