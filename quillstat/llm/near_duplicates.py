@@ -10,6 +10,8 @@
    forests go on. A bucket of n texts yields at most ``FORESTS * (n - 1)`` pairs instead of all of them.
 4. The shingle sets of these pairs are compared exactly; pairs of at least the wanted
    similarity become links, and connected texts one class.
+5. Buckets that still hold several classes are searched again for pairs between these, more for each text every time,
+   until every pair of similar signatures is either checked or inside one class.
 """
 
 from __future__ import annotations
@@ -121,10 +123,36 @@ def _forests(signatures: np.ndarray, least: int) -> list[tuple[np.ndarray, np.nd
     return out
 
 
-def _bucket_pairs(least: int):
+def _across(signatures: np.ndarray, roots: np.ndarray, least: int, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each text with its ``width`` most similar texts of other classes; with itself if there are more."""
+    for start in range(0, len(roots), 256):
+        own = np.arange(start, min(start + 256, len(roots)))
+        same = _agreement(signatures[own], signatures)
+        same[(same < least) | (roots[own, None] == roots)] = 0
+        if len(roots) > width:
+            more = np.count_nonzero(same, axis=1) > width
+            yield own[more], own[more]
+            best = np.argpartition(same, -width, axis=1)[:, -width:]
+        else:
+            best = np.broadcast_to(np.arange(len(roots)), same.shape)
+        row, k = np.nonzero(np.take_along_axis(same, best, axis=1))
+        yield own[row], best[row, k]
+
+
+def _bucket_pairs(least: int, width: int):
     """Rows sorted by bucket to candidate pairs; a bucket may span batches."""
 
-    def pairs(nodes: np.ndarray, signatures: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+    def across(nodes: np.ndarray, signatures: np.ndarray, roots: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        for start, size in zip(np.cumsum(sizes) - sizes, sizes, strict=True):
+            part = slice(start, start + size)
+            found += [(start + a, start + b) for a, b in _across(signatures[part], roots[part], least, width)]
+        a, b = (nodes[np.concatenate([x[k] for x in found])] for k in (0, 1))
+        return pa.record_batch({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    def pairs(nodes: np.ndarray, signatures: np.ndarray, roots: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+        if width:
+            return across(nodes, signatures, roots, sizes)
         starts = np.cumsum(sizes) - sizes
         two = starts[sizes == 2]
         close = np.count_nonzero(signatures[two] == signatures[two + 1], axis=1) >= least
@@ -135,30 +163,43 @@ def _bucket_pairs(least: int):
         return pa.record_batch({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        rest: list[tuple[np.ndarray, ...]] = []
         for batch in batches:
             if not batch.num_rows:
                 continue
             keys = np.stack([batch.column(c).to_numpy() for c in ("bucket", "low", "high")], axis=1)
             packed = b"".join(batch.column("signature").to_pylist())
-            rest.append((keys, batch.column("node").to_numpy(), np.frombuffer(packed, np.uint8).reshape(-1, REGISTERS)))
+            nodes, roots = (batch.column(c).to_numpy() for c in ("node", "root"))
+            rest.append((keys, nodes, np.frombuffer(packed, np.uint8).reshape(-1, REGISTERS), roots))
             keys = np.concatenate([x[0] for x in rest])
             cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
             if len(cuts):  # all but the last bucket are complete
-                nodes, signatures = (np.concatenate([x[k] for x in rest]) for k in (1, 2))
-                yield pairs(nodes[: cuts[-1]], signatures[: cuts[-1]], np.diff(np.r_[0, cuts]))
-                rest = [(keys[cuts[-1] :], nodes[cuts[-1] :], signatures[cuts[-1] :])]
+                columns = [np.concatenate([x[k] for x in rest]) for k in (1, 2, 3)]
+                yield pairs(*(c[: cuts[-1]] for c in columns), np.diff(np.r_[0, cuts]))
+                rest = [(keys[cuts[-1] :], *(c[cuts[-1] :] for c in columns))]
         if rest:
-            nodes, signatures = (np.concatenate([x[k] for x in rest]) for k in (1, 2))
-            yield pairs(nodes, signatures, np.array([len(nodes)]))
+            columns = [np.concatenate([x[k] for x in rest]) for k in (1, 2, 3)]
+            yield pairs(*columns, np.array([len(columns[0])]))
 
     return run
 
 
-def candidate_pairs(signatures: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) of texts that share a band and may be similar enough."""
-    banded = signatures.select("node", F.explode("bands").alias("bucket"))
-    sized = banded.withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).where("n > 1")
+def candidate_pairs(signatures: DataFrame, similarity: float, width: int = 0) -> DataFrame:
+    """Pairs (a, b) of texts that share a band and may be similar enough.
+
+    By default the strongest links of each bucket. With a ``width``, the pairs of each text with that many texts of another
+    class (``root``); a text that has more of them is also paired with itself.
+    """
+    bucket = Window.partitionBy("bucket")
+    if width:
+        banded = signatures.select("node", "root", F.explode("bands").alias("bucket"))
+        mixed = F.min("root").over(bucket) < F.max("root").over(bucket)
+        sized = banded.withColumn("n", F.count("*").over(bucket)).withColumn("mixed", mixed).where("mixed")
+        carried = signatures.select("node", "signature", "root")
+    else:
+        banded = signatures.select("node", F.explode("bands").alias("bucket"))
+        sized = banded.withColumn("n", F.count("*").over(bucket)).where("n > 1")
+        carried = signatures.select("node", "signature", F.lit(0).cast("long").alias("root"))
     blocks = F.ceil(F.col("n") / BLOCK)
     own = F.pmod(F.xxhash64("node", "bucket"), blocks)
     other = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
@@ -168,10 +209,10 @@ def candidate_pairs(signatures: DataFrame, similarity: float) -> DataFrame:
     least = int(np.floor(REGISTERS * (similarity - SLACK)))
     keys = ["bucket", "low", "high"]
     return (
-        met.join(signatures.select("node", "signature"), "node")
+        met.join(carried, "node")
         .repartition(*keys)
         .sortWithinPartitions(*keys, "node")
-        .mapInArrow(_bucket_pairs(least), "a long, b long")
+        .mapInArrow(_bucket_pairs(least, width), "a long, b long")
         .distinct()
     )
 
@@ -213,8 +254,31 @@ def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     )
 
 
+def _all_links(signatures: DataFrame, texts: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """Links (a, b, similarity) that hold every class together, and the (node, root) of linked texts."""
+    pairs = cut_lineage(candidate_pairs(signatures, similarity))
+    links = cut_lineage(verified_links(pairs, texts, similarity))
+    roots = connected_components(links)
+    # a pair that the forests left out has a link in each of them at both ends
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
+    rest = cut_lineage(signatures.join(ends.where(F.col("count") >= FORESTS), "node", "left_semi"))
+    width = FORESTS
+    while True:
+        width *= 4
+        placed = rest.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        found = cut_lineage(candidate_pairs(placed, similarity, width))
+        fresh = cut_lineage(found.where("a <> b").join(pairs, ["a", "b"], "left_anti"))
+        more = cut_lineage(verified_links(fresh, texts, similarity))
+        if not more.isEmpty():
+            links = links.union(more)
+            roots = connected_components(links)
+        if found.where("a = b").isEmpty():
+            return links, roots
+        pairs = pairs.union(fresh)
+
+
 def _classes(texts: DataFrame, similarity: float) -> DataFrame:
-    """(node, root, least, copies, n_links) for every different text."""
+    """(node, root, least, copies, checked_links) for every different text."""
     worded = texts.where("node IS NOT NULL")
     signatures = cut_lineage(
         worded.select("node", "text")
@@ -222,27 +286,26 @@ def _classes(texts: DataFrame, similarity: float) -> DataFrame:
         .groupBy("node")
         .agg(F.first("signature").alias("signature"), F.first("bands").alias("bands"))
     )
-    pairs = cut_lineage(candidate_pairs(signatures, similarity))
-    links = cut_lineage(verified_links(pairs, worded.select("node", "text"), similarity))
-    roots = connected_components(links)
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
+    links, roots = _all_links(signatures, worded.select("node", "text"), similarity)
+    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("checked_links"))
     # ids per text first, so that a text with very many copies is one row from here on
     by_text = worded.groupBy("node").agg(F.min("id").alias("least"), F.count("*").alias("copies"))
     return (
         by_text.join(roots, "node", "left")
         .join(degree, "node", "left")
-        .select("node", F.coalesce("root", "node").alias("root"), "least", "copies", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        .select("node", F.coalesce("root", "node").alias("root"), "least", "copies", F.coalesce("checked_links", F.lit(0)).alias("checked_links"))
     )
 
 
 def near_duplicate_classes(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = 0.8
 ) -> DataFrame:
-    """One row per document: its id, class_id, n_links and copies.
+    """One row per document: its id, class_id, checked_links and copies.
 
     ``class_id`` is the smallest id in the document's class: texts linked directly or through
-    others by a Jaccard similarity of ``similarity`` or more over five-word shingles. ``n_links`` counts
-    the verified links of the text to different texts, ``copies`` the rows with the same text.
+    others by a Jaccard similarity of ``similarity`` or more over five-word shingles. ``checked_links``
+    counts the different texts found that similar; inside a class not all pairs are compared, so there may be more.
+    ``copies`` counts the rows with the same text.
     Texts under five words are one shingle. A null text, or one without words, is a class of its own. Rows with a
     null id get the class of their text; a class of null ids only is null. Repeated rows are copies. An empty table
     gives no rows.
@@ -250,14 +313,14 @@ def near_duplicate_classes(
     texts = _texts(docs, id_column, text_column)
     placed = _classes(texts, similarity)
     least = placed.groupBy("root").agg(F.min("least").alias("class_id"))
-    placed = placed.join(least, "root").select("node", "class_id", "n_links", "copies")
+    placed = placed.join(least, "root").select("node", "class_id", "checked_links", "copies")
     return (
         texts.select("id", "node")
         .join(placed, "node", "left")
         .select(
             F.col("id").alias(id_column),
             F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("class_id")).alias("class_id"),
-            F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+            F.coalesce("checked_links", F.lit(0)).cast("long").alias("checked_links"),
             F.coalesce("copies", F.lit(1)).cast("long").alias("copies"),
         )
     )
