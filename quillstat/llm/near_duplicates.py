@@ -257,6 +257,9 @@ def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 def _all_links(signatures: DataFrame, texts: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
     """Links (a, b, similarity) that hold every class together, and the (node, root) of linked texts."""
     pairs = cut_lineage(candidate_pairs(signatures, similarity))
+    # later pairs are among the same texts, so the others are moved only once
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    texts = cut_lineage(texts.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")))
     links = cut_lineage(verified_links(pairs, texts, similarity))
     roots = connected_components(links)
     # a pair that the forests left out has a link in each of them at both ends
