@@ -14,6 +14,7 @@ from quillstat.llm.decontamination import find_benchmark_items
 from quillstat.llm.licences import scan_licences
 from quillstat.llm.line_quality import clean_lines
 from quillstat.llm.near_duplicates import near_duplicate_classes
+from quillstat.llm.nearest_vectors import top_inner_products
 from quillstat.llm.repeated_passages import remove_repeated_passages
 from quillstat.llm.toxicity import score_toxicity
 from quillstat.llm.url_filter import judge_urls
@@ -104,3 +105,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five embeddings with the highest inner product to every fiftieth one."""
+    return top_inner_products(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
