@@ -1,8 +1,7 @@
 """Classifiers and their evaluation.
 
-Fitted models are MLlib pipelines; their fitting is distributed (one
-``treeAggregate`` per solver iteration for the regression, level-wise
-histogram aggregation for the forest).  Labels are indexed alphabetically so
+The regression is an MLlib pipeline (one ``treeAggregate`` per solver
+iteration); forests are in ``quillstat.operators.forest``.  Labels are indexed alphabetically so
 that class order is the code-point order of their names.  Evaluation tables
 (confusion matrix, accuracy, kappa, per-class errors) are single grouped
 aggregations over predictions.
@@ -13,10 +12,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -68,70 +67,6 @@ def fit_multinomial(train: DataFrame, features: Sequence[str], label: str, max_i
     return _pipeline(features, label, levels, lr).fit(train)
 
 
-# Split statistics of one pass over the data. A forest depends on it, so it is the same on every machine.
-FOREST_STATS_MB = 256
-
-# Rows per partition of a forest's input when its layout is fixed.
-ROWS_PER_PARTITION = 200_000
-
-
-def stable_layout(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows hash-partitioned by ``keys`` and sorted inside each partition.
-
-    MLlib's forest draws its bootstrap samples per partition in row order, so
-    the same seed reproduces a forest only on the same layout.  The number of
-    partitions follows the row count, and hash placement plus the sort fix
-    both membership and order, whatever the upstream shuffles did.
-    """
-    n = df.count()
-    parts = max(1, -(-n // ROWS_PER_PARTITION))
-    return df.repartition(parts, *keys).sortWithinPartitions(*keys)
-
-
-def forest_estimator(
-    trees: int = 500, mtry: int = 4, seed: int = 1, weight: str | None = None, max_bins: int = 256
-) -> RandomForestClassifier:
-    """Random forest of unpruned Gini trees on bootstrap samples, ``mtry`` features per split.
-
-    Reads ``_features`` (a vector) and ``_label`` (the alphabetical class index).
-    """
-    rf = RandomForestClassifier(
-        featuresCol="_features", labelCol="_label", numTrees=trees, maxDepth=30, impurity="gini",
-        featureSubsetStrategy=str(int(mtry)), bootstrap=True, subsamplingRate=1.0, minInstancesPerNode=1,
-        minInfoGain=0.0, maxBins=max_bins, seed=int(seed),
-        # Deep trees: grow many nodes per pass over the data and keep node ids cached between levels;
-        # with at most 30 levels, one checkpoint of the node-id cache at most bounds its lineage.
-        maxMemoryInMB=FOREST_STATS_MB, cacheNodeIds=True, checkpointInterval=25,
-    )
-    return rf.setWeightCol(weight) if weight else rf
-
-
-def fit_forest(
-    train: DataFrame,
-    features: Sequence[str],
-    label: str,
-    trees: int = 500,
-    mtry: int = 4,
-    seed: int = 1,
-    weight: str | None = None,
-    max_bins: int = 256,
-) -> PipelineModel:
-    """Random forest of unpruned Gini trees on bootstrap samples, ``mtry`` features per split."""
-    levels = class_levels(train, label)
-    rf = forest_estimator(trees, mtry, seed, weight, max_bins)
-    return _pipeline(features, label, levels, rf).fit(train)
-
-
-def fit_forest_stable(train: DataFrame, key: str, features: Sequence[str], label: str, **kwargs) -> PipelineModel:
-    """``fit_forest`` on a fixed layout of ``train`` (by ``key``), so a seed gives the same forest on every run."""
-    return fit_forest(stable_layout(train, [key]), features, label, **kwargs)
-
-
-def label_index(label: str, levels: Sequence[str]) -> Column:
-    """The alphabetical index of a class as a double (the form MLlib classifiers read)."""
-    return F.array_position(F.array(*[F.lit(v) for v in levels]), F.col(label)).cast("double") - 1.0
-
-
 def accuracy_kappa_from_counts(pairs: Sequence[tuple]) -> tuple[float | None, float | None]:
     """Accuracy and Cohen's kappa from ``(predicted, truth, count)`` triples of a few classes."""
     n = sum(c for _, _, c in pairs)

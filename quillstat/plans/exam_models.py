@@ -10,17 +10,16 @@ on the drawn exams and scores the out-of-bag ones.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillstat.operators import classify as C
+from quillstat.operators.forest import fit_forest, forest_votes, out_of_bag_votes
 from quillstat.operators.knn import knn_predict, neighbour_lists, vote_per_k, weighted_steps
 from quillstat.operators.splits import bootstrap_weights
 from quillstat.plans.exams import BOOTSTRAP_SEED, MEASURES, SPLIT_SEED, clean_exams, exams, split_exams
-from quillstat.session import cut_lineage, read_table, task_memory_mb
+from quillstat.session import cut_lineage, read_table
 
 FEATURES = MEASURES
 K_DEFAULT = 10
@@ -30,9 +29,6 @@ MTRY_GRID = [2, 4, 6]
 FOREST_TREES = 500
 FOREST_SEED = 1
 RESAMPLES = 25
-TUNING_TREES = FOREST_TREES
-# Forest fits submitted at once during bootstrap tuning.
-PARALLEL_FITS = 16
 # Shared neighbour lists for bootstrap kNN reach this many times the largest k.
 LIST_FACTOR = 2
 
@@ -55,7 +51,7 @@ class ExamData:
         self.levels = C.class_levels(self.clean, "class")
 
 
-def _knn(train: DataFrame, test: DataFrame, k: int, exact: bool = True) -> DataFrame:
+def knn_votes(train: DataFrame, test: DataFrame, k: int, exact: bool = True) -> DataFrame:
     preds = knn_predict(train, test.select("exam_id", *FEATURES), FEATURES, "class", [k], "exam_id", exact=exact)
     return test.select("exam_id", "class").join(preds.drop("k"), "exam_id", "left")
 
@@ -71,7 +67,7 @@ def majority_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def knn_classifier(spark: SparkSession, folder: str, k: int = K_DEFAULT) -> DataFrame:
     """kNN vote (ties at the k-th distance kept) for each test exam."""
     data = ExamData(spark, folder)
-    return _knn(data.train, data.test, k).select("exam_id", "class", "predicted", "n_neighbours")
+    return knn_votes(data.train, data.test, k).select("exam_id", "class", "predicted", "n_neighbours")
 
 
 def knn_scaled_classifier(spark: SparkSession, folder: str, k: int = K_DEFAULT) -> DataFrame:
@@ -81,32 +77,32 @@ def knn_scaled_classifier(spark: SparkSession, folder: str, k: int = K_DEFAULT)
     scaled = {
         f: (F.col(f) - stats[f"mean_{f}"]) / stats[f"sd_{f}"] if stats[f"sd_{f}"] else F.lit(0.0) for f in FEATURES
     }
-    preds = _knn(data.train.withColumns(scaled), data.test.withColumns(scaled), k)
+    preds = knn_votes(data.train.withColumns(scaled), data.test.withColumns(scaled), k)
     return preds.select("exam_id", "class", "predicted", "n_neighbours")
 
 
 def approx_knn_classifier(spark: SparkSession, folder: str, k: int = K_DEFAULT) -> DataFrame:
     """kNN vote from each test exam's first grid block holding k exams: one join, nearly always exact."""
     data = ExamData(spark, folder)
-    return _knn(data.train, data.test, k, exact=False).select("exam_id", "class", "predicted")
+    return knn_votes(data.train, data.test, k, exact=False).select("exam_id", "class", "predicted")
 
 
 def confusion_matrix(spark: SparkSession, folder: str, k: int = K_DEFAULT) -> DataFrame:
     """Test exams by kNN prediction and true class, every pair of levels present."""
     data = ExamData(spark, folder)
-    return C.confusion_matrix(_knn(data.train, data.test, k), data.levels)
+    return C.confusion_matrix(knn_votes(data.train, data.test, k), data.levels)
 
 
 def accuracy_kappa(spark: SparkSession, folder: str, k: int = K_DEFAULT) -> DataFrame:
     """Test accuracy and Cohen's kappa of the kNN classifier."""
     data = ExamData(spark, folder)
-    return C.accuracy_kappa(_knn(data.train, data.test, k))
+    return C.accuracy_kappa(knn_votes(data.train, data.test, k))
 
 
 def class_error_breakdown(spark: SparkSession, folder: str, k: int = K_DEFAULT) -> DataFrame:
     """Per class: test exams, correct, false positives, misses and recall of kNN."""
     data = ExamData(spark, folder)
-    return C.class_error_breakdown(_knn(data.train, data.test, k), data.levels)
+    return C.class_error_breakdown(knn_votes(data.train, data.test, k), data.levels)
 
 
 def _probabilities(preds: DataFrame, levels: Sequence[str]) -> DataFrame:
@@ -123,13 +119,19 @@ def multinomial_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return _probabilities(C.predict_classes(model, data.test, ["exam_id", "class"]), data.levels)
 
 
+def forest_predictions(forest: DataFrame, rows: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """``rows`` with the forest's ``predicted`` class and its vote shares, one column per class."""
+    shares = [F.coalesce(F.col("shares")[level], F.lit(0.0)).alias(c) for level, c in zip(levels, C.probability_columns(levels), strict=True)]
+    return forest_votes(forest, rows).select(*rows.columns, "predicted", *shares)
+
+
 def forest_classifier(
     spark: SparkSession, folder: str, mtry: int = MTRY_DEFAULT, trees: int = FOREST_TREES, seed: int = FOREST_SEED
 ) -> DataFrame:
     """Random forest vote shares for each test exam."""
     data = ExamData(spark, folder)
-    model = C.fit_forest_stable(data.train, "exam_id", FEATURES, "class", trees=trees, mtry=mtry, seed=seed)
-    return _probabilities(C.predict_classes(model, data.test, ["exam_id", "class"]), data.levels)
+    forest = fit_forest(data.train, FEATURES, "class", trees=trees, mtry=mtry, seed=seed)
+    return forest_predictions(forest, data.test, data.levels).drop(*FEATURES)
 
 
 # ---------------------------------------------------------------------------
@@ -212,48 +214,14 @@ def knn_tuning(
     )
 
 
-def forest_bootstrap_scores(
-    data: ExamData, mtrys: Sequence[int], resamples: int, seed: int, trees: int, forest_seed: int
-) -> DataFrame:
-    """Out-of-bag accuracy and kappa per (resample, mtry): one distributed forest fit per pair.
-
-    Feature vectors and label indexes are built once for every resample;
-    each fit then reads its resample's drawn rows, and its out-of-bag rows are
-    scored by one count per (prediction, truth) pair.
-    """
-    inbag, oob = _resampled(data, resamples, seed)
-    spark = data.clean.sparkSession
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="_features")
-    label = C.label_index("class", data.levels).alias("_label")
-    fit_all = cut_lineage(
-        # every drawn copy is a row of its own, so that copies enter a tree independently
-        C.stable_layout(
-            assembler.transform(inbag)
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("weight").cast("int"))))
-            .select("resample", "exam_id", "copy", "_features", label),
-            ["resample", "exam_id", "copy"],
-        )
-    )
-    score_all = cut_lineage(assembler.transform(oob).select("resample", "_features", label))
-
-    # Concurrent fits share the task heap: about one per GB, at most PARALLEL_FITS.
-    parallel = max(1, min(PARALLEL_FITS, task_memory_mb(spark) // 1024))
-
-    def one(task):
-        b, m = task
-        estimator = C.forest_estimator(trees, m, forest_seed)
-        model = estimator.fit(fit_all.where(F.col("resample") == b))
-        scored = model.transform(score_all.where(F.col("resample") == b))
-        pairs = [(r["prediction"], r["_label"], r["count"]) for r in scored.groupBy("prediction", "_label").count().collect()]
-        accuracy, kappa = C.accuracy_kappa_from_counts(pairs)
-        return (b, int(m), accuracy, kappa)
-
-    # Each fit is a separate Spark job over one resample; several run at once so
-    # the cluster is not idle between the small level-by-level stages of one fit.
-    tasks = [(b, m) for b in range(1, resamples + 1) for m in mtrys]
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        rows = list(pool.map(one, tasks))
-    return spark.createDataFrame(rows, "resample int, mtry int, accuracy double, kappa double")
+def forest_bootstrap_scores(data: ExamData, mtrys: Sequence[int], resamples: int, seed: int, trees: int) -> DataFrame:
+    """Out-of-bag accuracy and kappa per (resample, mtry), from a handful of counts for each forest."""
+    counts = out_of_bag_votes(data.train, FEATURES, "class", mtrys, resamples, trees, seed)
+    pairs: dict[tuple[int, int], list[tuple]] = {}
+    for r in counts.collect():
+        pairs.setdefault((r["resample"], r["mtry"]), []).append((r["predicted"], r["truth"], r["n"]))
+    rows = [(*key, *C.accuracy_kappa_from_counts(found)) for key, found in sorted(pairs.items())]
+    return data.clean.sparkSession.createDataFrame(rows, "resample int, mtry int, accuracy double, kappa double")
 
 
 def forest_tuning(
@@ -262,12 +230,11 @@ def forest_tuning(
     mtrys: Sequence[int] = tuple(MTRY_GRID),
     resamples: int = RESAMPLES,
     seed: int = BOOTSTRAP_SEED,
-    trees: int = TUNING_TREES,
-    forest_seed: int = FOREST_SEED,
+    trees: int = FOREST_TREES,
 ) -> DataFrame:
     """Bootstrap accuracy and kappa of the forest for mtry 2, 4, 6; the best is selected (ties to smaller)."""
     data = ExamData(spark, folder)
-    scores = forest_bootstrap_scores(data, mtrys, resamples, seed, trees, forest_seed)
+    scores = forest_bootstrap_scores(data, mtrys, resamples, seed, trees)
     return _curve(scores, "mtry", prefer_larger=False).select(F.col("mtry").cast("int"), "accuracy", "kappa", "selected")
 
 
@@ -292,11 +259,11 @@ def compare_classifiers(data: ExamData, trees: int = FOREST_TREES) -> tuple[list
     lr_test = C.predict_classes(lr, data.test, ["exam_id", "class"])
     knn_curve = _curve(cut_lineage(knn_bootstrap_scores(data, K_GRID, RESAMPLES, BOOTSTRAP_SEED)), "k", prefer_larger=True)
     k_row = knn_curve.where("selected").first()
-    knn_test = _knn(data.train, data.test, int(k_row["k"]))
-    rf_scores = forest_bootstrap_scores(data, MTRY_GRID, RESAMPLES, BOOTSTRAP_SEED, TUNING_TREES, FOREST_SEED)
+    knn_test = knn_votes(data.train, data.test, int(k_row["k"]))
+    rf_scores = forest_bootstrap_scores(data, MTRY_GRID, RESAMPLES, BOOTSTRAP_SEED, trees)
     m_row = _curve(rf_scores, "mtry", prefer_larger=False).where("selected").first()
-    rf = C.fit_forest_stable(data.train, "exam_id", FEATURES, "class", trees=trees, mtry=int(m_row["mtry"]), seed=FOREST_SEED)
-    rf_test = C.predict_classes(rf, data.test, ["exam_id", "class"])
+    rf = fit_forest(data.train, FEATURES, "class", trees=trees, mtry=int(m_row["mtry"]), seed=FOREST_SEED)
+    rf_test = cut_lineage(forest_predictions(rf, data.test, data.levels))
     rows = [
         ("train", _share_of(data.train, mode), _accuracy(C.predict_classes(lr, data.train, ["exam_id", "class"])), k_row["accuracy"], m_row["accuracy"]),
         ("test", _share_of(data.test, mode), _accuracy(lr_test), _accuracy(knn_test), _accuracy(rf_test)),

@@ -102,19 +102,6 @@ def keep(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def task_memory_mb(spark: SparkSession) -> int:
-    """Heap of the JVM that runs tasks, from the session's settings (driver in local mode), in MB."""
-    conf = spark.sparkContext.getConf()
-    key = "spark.driver.memory" if spark.sparkContext.master.startswith("local") else "spark.executor.memory"
-    text = (conf.get(key, None) or "1g").strip().lower()
-    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
-    if text[-1:] == "b":
-        text = text[:-1]
-    if text[-1:] in units:
-        return int(float(text[:-1]) * units[text[-1]])
-    return int(float(text))
-
-
 def bounded_rows(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads at most one more."""
     return df.limit(max_rows + 1).count() <= max_rows

@@ -151,8 +151,8 @@ def test_forest_tuning_laws(spark, sf001):
 
 
 def test_forest_classifier_repeatable_and_beats_mode(spark, sf001):
-    first = M.forest_classifier(spark, sf001, trees=30).collect()
-    second = M.forest_classifier(spark, sf001, trees=30).collect()
+    first = M.forest_classifier(spark, sf001, trees=60).collect()
+    second = M.forest_classifier(spark, sf001, trees=60).collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, second))
     for r in first:
         assert abs(r["p_hernia"] + r["p_normal"] + r["p_spondylolisthesis"] - 1) < 1e-9
