@@ -9,6 +9,8 @@ merge is a partial aggregation, so a prolific pair is combined map-side.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.errors import AnalysisException
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quillstat.operators.splits import dense_index
 from quillstat.plans.ratings import RatingStudy, valid_ratings
-from quillstat.session import cut_lineage, read_table, scratch_path
+from quillstat.session import broadcast_if_small, cut_lineage, read_table, scratch_path
 
 LATEST_COLUMNS = ["user_id", "movie_id", "rating", "ts", "received_at", "n_ratings"]
 LATEST_SCHEMA = "user_id bigint, movie_id bigint, rating double, ts bigint, received_at timestamp, n_ratings bigint"
@@ -38,15 +40,19 @@ def as_latest(rows: DataFrame) -> DataFrame:
     return rows.select("user_id", "movie_id", "rating", "ts", "received_at", F.lit(1).cast("bigint").alias("n_ratings"))
 
 
-def merge_latest(table: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a batch (already in table shape) into the table by (user_id, movie_id)."""
-    both = table.select(*LATEST_COLUMNS).unionByName(batch.select(*LATEST_COLUMNS))
-    merged = both.groupBy("user_id", "movie_id").agg(
+def latest_of(rows: DataFrame) -> DataFrame:
+    """One row per (user_id, movie_id) from rows in table shape: the latest rating and the number of ratings."""
+    merged = rows.groupBy("user_id", "movie_id").agg(
         F.max(F.struct("ts", "received_at", "rating")).alias("w"), F.sum("n_ratings").alias("n_ratings")
     )
     return merged.select("user_id", "movie_id", "w.rating", "w.ts", "w.received_at", F.col("n_ratings").cast("bigint"))
 
 
+def merge_latest(table: DataFrame, batch: DataFrame) -> DataFrame:
+    """Merge a batch (already in table shape) into the table by (user_id, movie_id)."""
+    return latest_of(table.select(*LATEST_COLUMNS).unionByName(batch.select(*LATEST_COLUMNS)))
+
+
 def _buckets(rows: DataFrame) -> DataFrame:
     return rows.withColumn("bucket", F.pmod(F.xxhash64("user_id", "movie_id"), F.lit(BUCKETS)).cast("int"))
 
@@ -99,36 +105,54 @@ def latest_rating_upsert(spark: SparkSession, folder: str, table_dir: str | None
     return upsert_latest(spark, table_dir or scratch_path(spark, "latest-ratings"), read_table(spark, folder, "rating_events"))
 
 
-def _int_ids(rows: DataFrame, column: str) -> tuple[DataFrame, DataFrame | None]:
-    """Ids as ints for ALS; ids beyond the int range are renumbered densely (mapping returned)."""
+def _int_ids(rows: DataFrame, column: str) -> DataFrame:
+    """``(column, _column)``: every id with the int that ALS knows it by; ids beyond the int range are numbered densely."""
+    ids = rows.select(column).distinct()
     bounds = rows.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
     if bounds["lo"] is None or (bounds["lo"] >= 0 and bounds["hi"] <= INT_MAX):
-        return rows.withColumn(f"_{column}", F.col(column).cast("int")), None
-    mapping = cut_lineage(dense_index(rows.select(column).distinct(), [column], name=f"_{column}"))
-    mapping = mapping.withColumn(f"_{column}", F.col(f"_{column}").cast("int"))
-    return rows.join(mapping, column), mapping
+        return ids.withColumn(f"_{column}", F.col(column).cast("int"))
+    numbered = dense_index(ids, [column], name=f"_{column}")
+    return numbered.withColumn(f"_{column}", F.col(f"_{column}").cast("int"))
+
+
+@dataclass
+class FactorModel:
+    """User and film factors, ``(user_id, factors)`` and ``(movie_id, factors)``, with the rows behind them."""
+
+    train: DataFrame
+    test: DataFrame
+    users: DataFrame
+    films: DataFrame
+
+
+def fit_factors(spark: SparkSession, folder: str, rank: int, reg: float, iterations: int, seed: int) -> FactorModel:
+    """Alternating-least-squares factors of the training ratings, on the clean rows and split of the additive models."""
+    study = RatingStudy(read_table(spark, folder, "rating_events"), read_table(spark, folder, "films"))
+    users, films = (cut_lineage(_int_ids(study.train, c)) for c in ("user_id", "movie_id"))
+    als = ALS(
+        userCol="_user_id", itemCol="_movie_id", ratingCol="rating", rank=rank, regParam=reg, maxIter=iterations,
+        seed=seed, nonnegative=False, implicitPrefs=False,
+    )
+    model = als.fit(study.train.join(users, "user_id").join(films, "movie_id"))
+
+    def named(factors: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+        return cut_lineage(factors.join(ids, factors["id"] == ids[f"_{column}"]).select(column, F.col("features").alias("factors")))
+
+    return FactorModel(study.train, study.test, named(model.userFactors, users, "user_id"), named(model.itemFactors, films, "movie_id"))
 
 
 def factorization_rating_model(
     spark: SparkSession, folder: str, rank: int = 10, reg: float = 0.1, iterations: int = 10, seed: int = 1
 ) -> DataFrame:
-    """Alternating-least-squares user and film factors fitted on training ratings, scored on test ratings.
+    """Latent user and film factors fitted on training ratings, scored on test ratings.
 
-    Uses the clean rows and the time-based split of the additive models.
     Test rows whose user or film has no factors are dropped.
     """
-    study = RatingStudy(read_table(spark, folder, "rating_events"), read_table(spark, folder, "films"))
-    train, user_map = _int_ids(study.train, "user_id")
-    train, film_map = _int_ids(train, "movie_id")
-    test = study.test
-    test = test.join(user_map, "user_id") if user_map is not None else test.withColumn("_user_id", F.col("user_id").cast("int"))
-    test = test.join(film_map, "movie_id") if film_map is not None else test.withColumn("_movie_id", F.col("movie_id").cast("int"))
-    als = ALS(
-        userCol="_user_id", itemCol="_movie_id", ratingCol="rating", rank=rank, regParam=reg, maxIter=iterations,
-        seed=seed, coldStartStrategy="drop", nonnegative=False, implicitPrefs=False,
-    )
-    model = als.fit(train)
-    scored = model.transform(test)
-    return scored.where(~F.isnan("prediction")).select(
-        "user_id", "movie_id", "ts", "rating", F.col("prediction").cast("double").alias("prediction")
+    model = fit_factors(spark, folder, rank, reg, iterations, seed)
+    users, films = model.users.toDF("user_id", "_u"), model.films.toDF("movie_id", "_f")
+    scored = model.test.join(broadcast_if_small(users), "user_id").join(broadcast_if_small(films), "movie_id")
+    # single precision, term by term
+    prediction = F.aggregate(F.zip_with("_u", "_f", lambda u, f: u * f), F.lit(0.0).cast("float"), lambda total, x: total + x)
+    return scored.select("user_id", "movie_id", "ts", "rating", prediction.cast("double").alias("prediction")).where(
+        ~F.isnan("prediction")
     )
