@@ -5,18 +5,17 @@
    a register keeps the shingle that arrives first. A stream stops once its next arrival is later than every
    register, so most shingles are looked at once. Two signatures agree in a register with the
    probability Jaccard similarity of their texts.
-2. Exact copies collapse to one text. Bands of four registers put similar texts into common buckets.
-3. Inside each bucket the signatures are compared and only the strongest links of a few spanning
-   forests go on. A bucket of n texts yields at most ``FORESTS * (n - 1)`` pairs instead of all of them.
-4. The shingle sets of these pairs are compared exactly; pairs of at least the wanted
-   similarity become links, and connected texts one class.
-5. Buckets that still hold several classes are searched again for pairs between these, more for each text every time,
-   until every pair of similar signatures is either checked or inside one class.
+2. Exact copies collapse to one text. Bands of six registers put similar texts into common buckets, and texts
+   that meet in buckets, directly or through others, form a family.
+3. Inside each family all texts are compared exactly, a block against a block at a time. The common shingles of two
+   blocks come from sparse counts or a matrix product, so pairs never become rows: a task returns the number of links
+   of each text and which texts hang together.
+4. Connected texts are one class.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,18 +24,20 @@ from pyspark.sql import functions as F
 
 from quillstat.llm.components import connected_components
 from quillstat.llm.frames import free_name, list_array, per_slice, text_hash
-from quillstat.llm.words import key_rows, mix, shingle_sets, words_of
+from quillstat.llm.words import key_rows, mix, shingle_sets, slices, words_of
 from quillstat.session import cut_lineage
 
+# A pair of texts with a similarity of 0.8 meets in a band with a probability of 0.998, one of 0.5 with 0.28.
 REGISTERS = 128
-BAND_ROWS = 4
+BAND_ROWS = 6
 BANDS = REGISTERS // BAND_ROWS
 SHINGLE_WORDS = 5
-# The signature similarity may miss the exact one by this much (over four standard deviations).
-SLACK = 0.16
-FORESTS = 4
-# Texts of one bucket compared in one go; larger buckets are cut into blocks that meet in pairs.
-BLOCK = 2048
+# Texts and bytes that one block of a family holds; larger families are cut into blocks that meet in pairs.
+BLOCK = 2_048
+BLOCK_BYTES = 16_000_000
+# Up to this size, families are compared many at a time.
+SMALL_FAMILY = 32
+COLUMNS_PER_STEP = 2_048
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -60,190 +61,167 @@ def prob_min_hash(keys: np.ndarray, counts: np.ndarray, n_texts: int) -> np.ndar
     return winner.reshape(n_texts, REGISTERS)
 
 
-def _signatures(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """(node, text) to (node, signature, bands) for texts with a word."""
+def _bands(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """(node, text) to (node, bands) for the different texts that have a word."""
+    batch = batch.take(pa.array(np.unique(batch.column("node").to_numpy(), return_index=True)[1]))
     words = words_of(batch.column("text"))
     some = words.counts > 0
     keys, counts = shingle_sets(words, SHINGLE_WORDS)
-    winners = prob_min_hash(keys, counts, words.n_texts)[some]
+    winners = prob_min_hash(keys, counts, words.n_texts)[some][:, : BANDS * BAND_ROWS]
     bands = np.zeros((len(winners), BANDS), dtype=np.uint64)
     for k in range(BAND_ROWS):
         bands = mix(bands * _STEP + winners[:, k::BAND_ROWS])
     bands = mix(bands + np.arange(BANDS, dtype=np.uint64))
-    short = mix(winners).astype(np.uint8)
-    return pa.record_batch(
-        {
-            "node": batch.column("node").filter(pa.array(some)),
-            "signature": pa.FixedSizeBinaryArray.from_buffers(
-                pa.binary(REGISTERS), len(short), [None, pa.py_buffer(short.tobytes())]
-            ).cast(pa.binary()),
-            "bands": list_array(bands.view(np.int64).ravel(), np.full(len(bands), BANDS)),
-        }
-    )
+    nodes = batch.column("node").filter(pa.array(some))
+    return pa.record_batch({"node": nodes, "bands": list_array(bands.view(np.int64).ravel(), np.full(len(bands), BANDS))})
+
 
+def families(texts: DataFrame) -> DataFrame:
+    """(node, family) for every text that shares a bucket with another one.
 
-def _agreement(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Registers in which every left signature agrees with every right one."""
-    out = np.empty((len(left), len(right)), dtype=np.int16)
-    for i in range(len(left)):
-        out[i] = np.count_nonzero(left[i] == right, axis=1)
-    return out
-
-
-def _forests(signatures: np.ndarray, least: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Edge-disjoint maximum spanning forests over pairs that agree in ``least`` registers at least."""
-    n = len(signatures)
-    same = _agreement(signatures, signatures)
-    np.fill_diagonal(same, 0)
-    same[same < least] = 0
-    out = []
-    for _ in range(FORESTS):
-        tree = np.arange(n)
-        added = False
-        while True:
-            across = np.where(tree[:, None] != tree[None, :], same, 0)
-            partner = across.argmax(axis=1)
-            strength = across[np.arange(n), partner]
-            # the strongest link leaving each tree; ties fall to the smallest pair, so no cycle closes
-            a, b = np.minimum(np.arange(n), partner), np.maximum(np.arange(n), partner)
-            order = np.lexsort((b, a, -strength, tree))
-            lead = order[np.r_[True, tree[order][1:] != tree[order][:-1]]]
-            lead = lead[strength[lead] > 0]
-            if not len(lead):
-                break
-            added = True
-            out.append((a[lead], b[lead]))
-            for x, y in zip(a[lead], b[lead], strict=True):
-                if tree[x] != tree[y]:
-                    tree[tree == max(tree[x], tree[y])] = min(tree[x], tree[y])
-        if not added:
+    ``texts`` holds (node, text). The family is the smallest node that a text reaches through common buckets.
+    """
+    bands = texts.mapInArrow(per_slice(_bands, "text"), "node long, bands array<long>")
+    placed = cut_lineage(bands.select("node", F.explode("bands").alias("bucket")))
+    shared = placed.groupBy("bucket").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b < last")
+    met = placed.join(shared.select("bucket", "b"), "bucket").select(F.col("node").alias("a"), "b").where("a <> b")
+    return connected_components(met).toDF("node", "family")
+
+
+def _sets(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The different shingles of all texts, and the text of each."""
+    hashes, owners, done = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+    for batch in pa.table({"text": texts}).combine_chunks().to_batches():
+        for part in slices(batch, "text"):
+            keys, _ = shingle_sets(words_of(part.column("text")), SHINGLE_WORDS)
+            hashes.append(keys >> np.uint64(12))
+            owners.append(done + key_rows(keys))
+            done += part.num_rows
+    return np.concatenate(hashes), np.concatenate(owners)
+
+
+def _close(common: np.ndarray, left: np.ndarray, right: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether sets of these sizes with so many common members are similar enough."""
+    return common >= similarity * (left + right - common)
+
+
+def _small_links(group: np.ndarray, texts: pa.ChunkedArray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Similar pairs of texts of one group; the texts of a group follow one another."""
+    shingle, owner = _sets(texts)
+    sizes = np.bincount(owner, minlength=len(group))
+    order = np.lexsort((owner, shingle, group[owner]))
+    shingle, owner = shingle[order], owner[order]
+    pairs = np.zeros(len(group) * SMALL_FAMILY, np.int64)
+    for apart in range(1, SMALL_FAMILY):  # texts with a common shingle lie at most so many places apart
+        a, b = owner[:-apart], owner[apart:]
+        same = (shingle[:-apart] == shingle[apart:]) & (group[a] == group[b])
+        if not same.any():
             break
-        for x, y in out:
-            same[x, y] = same[y, x] = 0
-    return out
-
-
-def _across(signatures: np.ndarray, roots: np.ndarray, least: int, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each text with its ``width`` most similar texts of other classes; with itself if there are more."""
-    for start in range(0, len(roots), 256):
-        own = np.arange(start, min(start + 256, len(roots)))
-        same = _agreement(signatures[own], signatures)
-        same[(same < least) | (roots[own, None] == roots)] = 0
-        if len(roots) > width:
-            more = np.count_nonzero(same, axis=1) > width
-            yield own[more], own[more]
-            best = np.argpartition(same, -width, axis=1)[:, -width:]
-        else:
-            best = np.broadcast_to(np.arange(len(roots)), same.shape)
-        row, k = np.nonzero(np.take_along_axis(same, best, axis=1))
-        yield own[row], best[row, k]
-
-
-def _bucket_pairs(least: int, width: int):
-    """Rows sorted by bucket to candidate pairs; a bucket may span batches."""
-
-    def across(nodes: np.ndarray, signatures: np.ndarray, roots: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        pairs += np.bincount(a[same] * SMALL_FAMILY + b[same] - a[same], minlength=len(pairs))
+    found = np.flatnonzero(pairs)
+    a, b = found // SMALL_FAMILY, found // SMALL_FAMILY + found % SMALL_FAMILY
+    near = _close(pairs[found], sizes[a], sizes[b], similarity)
+    return a[near], b[near]
+
+
+def _large_links(side: np.ndarray, texts: pa.ChunkedArray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Similar pairs of texts: of two blocks if there are two sides, else of one."""
+    shingle, owner = _sets(texts)
+    sizes = np.bincount(owner, minlength=len(side))
+    _, column, count = np.unique(shingle, return_inverse=True, return_counts=True)
+    shared = count > 1
+    number = np.cumsum(shared) - 1
+    owner, column = owner[shared[column]], number[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    rows = np.flatnonzero(side == side.min()), np.flatnonzero(side == side.max())
+    common = np.zeros((len(rows[0]), len(rows[1])), np.float32)
+    starts = np.arange(0, int(column.max(initial=-1)) + 1, COLUMNS_PER_STEP)
+    for start, cut in zip(starts, np.split(np.arange(len(column)), np.searchsorted(column, starts[1:])), strict=False):
+        held = np.zeros((len(side), COLUMNS_PER_STEP), np.float32)
+        held[owner[cut], column[cut] - start] = 1
+        common += held[rows[0]] @ held[rows[1]].T
+    a, b = np.nonzero(_close(common, sizes[rows[0]][:, None], sizes[rows[1]], similarity))
+    a, b = rows[0][a], rows[1][b]
+    new = (a < b) | (side[a] != side[b])
+    return a[new], b[new]
+
+
+def _summary(nodes: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    """Each linked text with its number of links and the first text that it hangs together with."""
+    root = np.arange(len(nodes))
+    while True:
+        low = np.minimum(root[a], root[b])
+        if (root[a] == root[b]).all():
+            break
+        np.minimum.at(root, root[a], low)
+        np.minimum.at(root, root[b], low)
+        root = root[root]
+    links = np.bincount(np.concatenate([a, b]), minlength=len(nodes))
+    linked = links > 0
+    return pa.record_batch({"a": nodes[linked], "b": nodes[root[linked]], "links": links[linked]})
+
+
+def _compare(similarity: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows sorted by family and pair of blocks to links; a family may span batches."""
+
+    def compared(rows: pa.Table, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
+        group = np.repeat(np.arange(len(sizes)), sizes)
+        nodes, side = rows.column("node").to_numpy(), rows.column("own").to_numpy()
+        low, high = rows.column("low").to_numpy(), rows.column("high").to_numpy()
+        small = (sizes[group] <= SMALL_FAMILY) & (low == high)
+        if small.any():
+            yield _summary(nodes[small], *_small_links(group[small], rows.column("text").filter(pa.array(small)), similarity))
         for start, size in zip(np.cumsum(sizes) - sizes, sizes, strict=True):
-            part = slice(start, start + size)
-            found += [(start + a, start + b) for a, b in _across(signatures[part], roots[part], least, width)]
-        a, b = (nodes[np.concatenate([x[k] for x in found])] for k in (0, 1))
-        return pa.record_batch({"a": np.minimum(a, b), "b": np.maximum(a, b)})
-
-    def pairs(nodes: np.ndarray, signatures: np.ndarray, roots: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
-        if width:
-            return across(nodes, signatures, roots, sizes)
-        starts = np.cumsum(sizes) - sizes
-        two = starts[sizes == 2]
-        close = np.count_nonzero(signatures[two] == signatures[two + 1], axis=1) >= least
-        found = [(two[close], two[close] + 1)]
-        for start, size in zip(starts[sizes > 2], sizes[sizes > 2], strict=True):
-            found += [(start + a, start + b) for a, b in _forests(signatures[start : start + size], least)]
-        a, b = (nodes[np.concatenate([x[k] for x in found]).astype(np.int64)] for k in (0, 1))
-        return pa.record_batch({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+            if not small[start]:
+                part = slice(start, start + size)
+                if low[start] == high[start] or len(np.unique(side[part])) == 2:
+                    links = _large_links(side[part], rows.column("text").slice(start, size), similarity)
+                    yield _summary(nodes[part], *links)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest: list[tuple[np.ndarray, ...]] = []
+        rest: list[pa.RecordBatch] = []
+        last = None
         for batch in batches:
             if not batch.num_rows:
                 continue
-            keys = np.stack([batch.column(c).to_numpy() for c in ("bucket", "low", "high")], axis=1)
-            packed = b"".join(batch.column("signature").to_pylist())
-            nodes, roots = (batch.column(c).to_numpy() for c in ("node", "root"))
-            rest.append((keys, nodes, np.frombuffer(packed, np.uint8).reshape(-1, REGISTERS), roots))
-            keys = np.concatenate([x[0] for x in rest])
+            keys = np.stack([batch.column(c).to_numpy() for c in ("family", "low", "high")], axis=1)
+            if last is not None and (keys == last).all():  # still the same family
+                rest.append(batch)
+                continue
+            rows = pa.Table.from_batches([*rest, batch])
+            keys = np.stack([rows.column(c).to_numpy() for c in ("family", "low", "high")], axis=1)
             cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
-            if len(cuts):  # all but the last bucket are complete
-                columns = [np.concatenate([x[k] for x in rest]) for k in (1, 2, 3)]
-                yield pairs(*(c[: cuts[-1]] for c in columns), np.diff(np.r_[0, cuts]))
-                rest = [(keys[cuts[-1] :], *(c[cuts[-1] :] for c in columns))]
+            last, rest = keys[-1], rows.slice(cuts[-1] if len(cuts) else 0).to_batches()
+            if len(cuts):  # all but the last family are complete
+                yield from compared(rows.slice(0, cuts[-1]), np.diff(np.r_[0, cuts]))
         if rest:
-            columns = [np.concatenate([x[k] for x in rest]) for k in (1, 2, 3)]
-            yield pairs(*columns, np.array([len(columns[0])]))
-
-    return run
-
-
-def candidate_pairs(signatures: DataFrame, similarity: float, width: int = 0) -> DataFrame:
-    """Pairs (a, b) of texts that share a band and may be similar enough.
-
-    By default the strongest links of each bucket. With a ``width``, the pairs of each text with that many texts of another
-    class (``root``); a text that has more of them is also paired with itself.
-    """
-    bucket = Window.partitionBy("bucket")
-    if width:
-        banded = signatures.select("node", "root", F.explode("bands").alias("bucket"))
-        mixed = F.min("root").over(bucket) < F.max("root").over(bucket)
-        sized = banded.withColumn("n", F.count("*").over(bucket)).withColumn("mixed", mixed).where("mixed")
-        carried = signatures.select("node", "signature", "root")
-    else:
-        banded = signatures.select("node", F.explode("bands").alias("bucket"))
-        sized = banded.withColumn("n", F.count("*").over(bucket)).where("n > 1")
-        carried = signatures.select("node", "signature", F.lit(0).cast("long").alias("root"))
-    blocks = F.ceil(F.col("n") / BLOCK)
-    own = F.pmod(F.xxhash64("node", "bucket"), blocks)
-    other = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
-    met = sized.select("node", "bucket", own.alias("own"), other.alias("other")).select(
-        "node", "bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
-    )
-    least = int(np.floor(REGISTERS * (similarity - SLACK)))
-    keys = ["bucket", "low", "high"]
-    return (
-        met.join(carried, "node")
-        .repartition(*keys)
-        .sortWithinPartitions(*keys, "node")
-        .mapInArrow(_bucket_pairs(least, width), "a long, b long")
-        .distinct()
-    )
-
-
-def _exact(similarity: float):
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        left, _ = shingle_sets(words_of(batch.column("text")), SHINGLE_WORDS)
-        right, _ = shingle_sets(words_of(batch.column("other_text")), SHINGLE_WORDS)
-        n = batch.num_rows
-        common = np.bincount(key_rows(np.intersect1d(left, right, assume_unique=True)), minlength=n)
-        union = np.bincount(key_rows(left), minlength=n) + np.bincount(key_rows(right), minlength=n) - common
-        value = common / np.maximum(union, 1)
-        near = pa.array(value >= similarity)
-        return pa.record_batch(
-            {"a": batch.column("a").filter(near), "b": batch.column("b").filter(near), "similarity": value[near]}
-        )
+            rows = pa.Table.from_batches(rest)
+            yield from compared(rows, np.array([rows.num_rows]))
 
     return run
 
 
-def verified_links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """(a, b, similarity) of the pairs whose shingle sets have at least this Jaccard similarity.
+def similar_texts(texts: DataFrame, similarity: float) -> DataFrame:
+    """(a, b, links): text a has so many similar texts in a pair of blocks, and b is one that it hangs together with.
 
-    ``texts`` holds (node, text); only texts in a pair are moved.
+    ``texts`` holds (node, text). All texts of a family are compared, whatever its size.
     """
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    held = texts.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
-    both = pairs.join(held.withColumnRenamed("node", "a"), "a").join(
-        held.select(F.col("node").alias("b"), F.col("text").alias("other_text")), "b"
+    members = cut_lineage(families(texts))
+    held = cut_lineage(texts.join(members, "node").groupBy("node").agg(F.first("family").alias("family"), F.first("text").alias("text")))
+    sizes = held.groupBy("family").agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("bytes"))
+    blocks = F.greatest(F.ceil(F.col("n") / BLOCK), F.ceil(F.col("bytes") / BLOCK_BYTES), F.lit(1)).cast("long")
+    met = held.join(sizes.select("family", blocks.alias("blocks")), "family").select(
+        "family",
+        "node",
+        "text",
+        F.pmod(F.xxhash64("node"), "blocks").alias("own"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"),
     )
-    return both.mapInArrow(per_slice(_exact(similarity), "text"), "a long, b long, similarity double")
+    pair = [F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")]
+    keys = ["family", "low", "high"]
+    dealt = met.select("family", *pair, "own", "node", "text").repartition(*keys).sortWithinPartitions(*keys, "own")
+    return dealt.mapInArrow(_compare(similarity), "a long, b long, links long")
 
 
 def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -254,60 +232,29 @@ def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     )
 
 
-def _all_links(signatures: DataFrame, texts: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
-    """Links (a, b, similarity) that hold every class together, and the (node, root) of linked texts."""
-    pairs = cut_lineage(candidate_pairs(signatures, similarity))
-    # later pairs are among the same texts, so the others are moved only once
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = cut_lineage(texts.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")))
-    links = cut_lineage(verified_links(pairs, texts, similarity))
-    roots = connected_components(links)
-    # a pair that the forests left out has a link in each of them at both ends
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
-    rest = cut_lineage(signatures.join(ends.where(F.col("count") >= FORESTS), "node", "left_semi"))
-    width = FORESTS
-    while True:
-        width *= 4
-        placed = rest.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        found = cut_lineage(candidate_pairs(placed, similarity, width))
-        fresh = cut_lineage(found.where("a <> b").join(pairs, ["a", "b"], "left_anti"))
-        more = cut_lineage(verified_links(fresh, texts, similarity))
-        if not more.isEmpty():
-            links = links.union(more)
-            roots = connected_components(links)
-        if found.where("a = b").isEmpty():
-            return links, roots
-        pairs = pairs.union(fresh)
-
-
 def _classes(texts: DataFrame, similarity: float) -> DataFrame:
-    """(node, root, least, copies, checked_links) for every different text."""
+    """(node, root, least, copies, links) for every different text."""
     worded = texts.where("node IS NOT NULL")
-    signatures = cut_lineage(
-        worded.select("node", "text")
-        .mapInArrow(per_slice(_signatures, "text"), "node long, signature binary, bands array<long>")
-        .groupBy("node")
-        .agg(F.first("signature").alias("signature"), F.first("bands").alias("bands"))
-    )
-    links, roots = _all_links(signatures, worded.select("node", "text"), similarity)
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("checked_links"))
+    found = cut_lineage(similar_texts(worded.select("node", "text"), similarity))
+    roots = connected_components(found.where("a <> b").select("a", "b"))
+    links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     # ids per text first, so that a text with very many copies is one row from here on
     by_text = worded.groupBy("node").agg(F.min("id").alias("least"), F.count("*").alias("copies"))
     return (
         by_text.join(roots, "node", "left")
-        .join(degree, "node", "left")
-        .select("node", F.coalesce("root", "node").alias("root"), "least", "copies", F.coalesce("checked_links", F.lit(0)).alias("checked_links"))
+        .join(links, "node", "left")
+        .select("node", F.coalesce("root", "node").alias("root"), "least", "copies", F.coalesce("links", F.lit(0)).alias("links"))
     )
 
 
 def near_duplicate_classes(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = 0.8
 ) -> DataFrame:
-    """One row per document: its id, class_id, checked_links and copies.
+    """One row per document: its id, class_id, n_links and copies.
 
     ``class_id`` is the smallest id in the document's class: texts linked directly or through
-    others by a Jaccard similarity of ``similarity`` or more over five-word shingles. ``checked_links``
-    counts the different texts found that similar; inside a class not all pairs are compared, so there may be more.
+    others by a Jaccard similarity of ``similarity`` or more over five-word shingles. ``n_links``
+    counts the other texts that are this similar.
     ``copies`` counts the rows with the same text.
     Texts under five words are one shingle. A null text, or one without words, is a class of its own. Rows with a
     null id get the class of their text; a class of null ids only is null. Repeated rows are copies. An empty table
@@ -316,14 +263,14 @@ def near_duplicate_classes(
     texts = _texts(docs, id_column, text_column)
     placed = _classes(texts, similarity)
     least = placed.groupBy("root").agg(F.min("least").alias("class_id"))
-    placed = placed.join(least, "root").select("node", "class_id", "checked_links", "copies")
+    placed = placed.join(least, "root").select("node", "class_id", "links", "copies")
     return (
         texts.select("id", "node")
         .join(placed, "node", "left")
         .select(
             F.col("id").alias(id_column),
             F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("class_id")).alias("class_id"),
-            F.coalesce("checked_links", F.lit(0)).cast("long").alias("checked_links"),
+            F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
             F.coalesce("copies", F.lit(1)).cast("long").alias("copies"),
         )
     )
