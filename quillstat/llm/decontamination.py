@@ -56,7 +56,7 @@ def _pack(sums: np.ndarray) -> np.ndarray:
 class ItemIndex:
     """Benchmark items, ready to be looked up."""
 
-    ids: np.ndarray
+    ids: list[int | None]
     sizes: np.ndarray  # words of each item
     shingles: list[tuple[np.ndarray, np.ndarray]]  # distinct shingles and their counts
     prints: np.ndarray
@@ -64,7 +64,7 @@ class ItemIndex:
     parts: list[tuple[np.ndarray, np.ndarray]]  # for each block: where the items of each value start, and the items
 
     @classmethod
-    def of(cls, ids: list[int], texts: list[str]) -> ItemIndex:
+    def of(cls, ids: list[int | None], texts: list[str]) -> ItemIndex:
         words = words_of(pa.array(texts, pa.string()), lower=True)
         hashes, _, n = _shingles(words)
         cuts = np.r_[0, np.cumsum(n)]
@@ -80,7 +80,7 @@ class ItemIndex:
             starts = np.searchsorted(reach[order], np.arange((1 << width) + 1))
             parts.append((starts, (order // len(near)).astype(np.int32)))
         sets = [np.unique(hashes[a:b], return_counts=True) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-        return cls(np.array(ids, dtype=np.int64), words.counts, sets, prints, np.unique(hashes), parts)
+        return cls(ids, words.counts, sets, prints, np.unique(hashes), parts)
 
     def within_radius(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(window, item) for all items whose fingerprint differs in at most RADIUS bits."""
@@ -112,15 +112,17 @@ def matches(texts: pa.Array, index: ItemIndex, similarity: float) -> list[tuple[
     spot = np.minimum(np.searchsorted(index.known, hashes), len(index.known) - 1)
     hits = np.r_[0, np.cumsum(index.known[spot] == hashes)]
     best: dict[tuple[int, int], tuple[float, int, int]] = {}
-    least_share = 2 * similarity / (1 + similarity)  # of a window's shingles that an item must share
+    # An item must share so many of a window's shingles, whether it has as many itself or more.
+    least_share = 2 * similarity / (1 + similarity)
     for text in np.flatnonzero(np.diff(hits[cuts]) > 0):
         a, b = cuts[text], cuts[text + 1]
         total = int(words.counts[text])
         own, found = hashes[a:b], hits[a : b + 1] - hits[a]
         sums = None
-        for size in np.unique(index.sizes):
+        longer = index.sizes[index.sizes > total]
+        for size in np.unique(np.r_[index.sizes[index.sizes <= total], longer[:1] * 0 + total]):
             span = max(int(size) - SHINGLE_WORDS + 1, 1)  # shingles of a window
-            if size > total or (size < SHINGLE_WORDS and size != total):
+            if size < SHINGLE_WORDS and size != total:
                 continue
             starts = np.flatnonzero(found[span:] - found[:-span] >= least_share * span - 1e-9)
             if not len(starts):
@@ -129,19 +131,20 @@ def matches(texts: pa.Array, index: ItemIndex, similarity: float) -> list[tuple[
                 sums = np.zeros((len(own) + 1, 64), dtype=np.int32)
                 np.cumsum(_bits(own), axis=0, out=sums[1:])
             window, item = index.within_radius(_pack(sums[starts + span] - sums[starts]))
-            fits = index.sizes[item] == size
+            # an item longer than the text may have lost its end: the whole text is its window
+            fits = (index.sizes[item] == size) | ((size == total) & (index.sizes[item] > total))
             for w, i in zip(starts[window[fits]].tolist(), item[fits].tolist(), strict=True):
                 value = _similarity(own[w : w + span], index.shingles[i])
                 if value >= similarity and value > best.get((int(text), i), (0.0,))[0]:
                     best[int(text), i] = (value, w, int(size))
-    return [(text, int(index.ids[i]), *rest) for (text, i), rest in sorted(best.items())]
+    return [(text, index.ids[i], *rest) for (text, i), rest in sorted(best.items())]
 
 
 def item_indexes(benchmark: DataFrame, id_column: str, text_column: str) -> Iterator[ItemIndex]:
     """The benchmark's items in groups of bounded size; items without a word are left out."""
     rows = benchmark.where(F.col(text_column).rlike(r"[^ \t-\r]")).select(id_column, text_column).toLocalIterator()
     while group := list(islice(rows, ITEMS_AT_ONCE)):
-        yield ItemIndex.of([-1 if r[0] is None else r[0] for r in group], [r[1] for r in group])
+        yield ItemIndex.of([r[0] for r in group], [r[1] for r in group])
 
 
 FOUND = StructType(
@@ -167,7 +170,8 @@ def find_benchmark_items(
 
     Columns: the document's id, ``item_id``, ``similarity`` (weighted Jaccard of five-word shingles, letter
     case of A-Z ignored), ``first_word`` and ``window_words``. Items under five words only match a
-    document of the same words. Null and empty texts match nothing; an item with a null id shows as -1. Rows and items
+    document of the same words. Null and empty texts match nothing; an item with a null id shows as null. An item
+    that is longer than a document is compared with the whole document, so that one cut at its end is found. Rows and items
     that repeat are reported each. An empty benchmark gives no rows.
     """
     narrow = docs.select(F.col(id_column), F.col(text_column).alias("text"))

@@ -28,12 +28,32 @@ SENTENCES = {
     "is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted "
     "provided that the following conditions are met",
+    "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer",
+    "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+    "the following disclaimer in the documentation and/or other materials provided with the distribution",
+    "bsd-disclaimer": "This software is provided by the copyright holders and contributors \"as is\" and any express or "
+    "implied warranties, including, but not limited to, the implied warranties of merchantability and fitness for a "
+    "particular purpose are disclaimed",
     "bsd-endorse": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
     "promote products derived from this software without specific prior written permission",
     "gpl3-short": "This work is licensed under the GNU General Public License, version 3",
     "gpl-free": "This program is free software",
     "gpl3-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
     "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "lgpl-free": "This library is free software",
+    "gpl2-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
+    "by the Free Software Foundation",
+    "gpl2-only": "you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as "
+    "published by the Free Software Foundation",
+    "gpl2-later": "either version 2 of the License, or (at your option) any later version",
+    "lgpl-terms": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+    "published by the Free Software Foundation",
+    "lgpl21-later": "either version 2.1 of the License, or (at your option) any later version",
+    "lgpl3-terms": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+    "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "agpl3-terms": "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as "
+    "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
     "mpl2-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "cc-by-nc": "Licensed under CC BY-NC 4.0",
     "cc-by": "Licensed under CC BY 4.0",
@@ -41,7 +61,7 @@ SENTENCES = {
 }
 
 # Every known sentence holds one of these, so other sentences are not looked at.
-KEYWORDS = ("licens", "permission", "permitted", "free software", "in compliance with")
+KEYWORDS = ("licens", "permission", "permitted", "free software", "in compliance with", "redistribution", "software is provided")
 
 # Licence and the identifiers that must follow each other, other sentences aside.
 RULES = (
@@ -52,6 +72,14 @@ RULES = (
     ("MIT", ("mit-grant", "mit-notice")),
     ("ISC", ("isc-grant",)),
     ("BSD-3-Clause", ("bsd-grant", "bsd-endorse")),
+    ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")),
+    ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-disclaimer")),
+    ("GPL-2.0-only", ("gpl-free", "gpl2-only")),
+    ("GPL-2.0-or-later", ("gpl-free", "gpl2-terms", "gpl2-later")),
+    ("LGPL-2.1-or-later", ("lgpl-free", "lgpl-terms", "lgpl21-later")),
+    ("LGPL-3.0-or-later", ("gpl-free", "lgpl3-terms")),
+    ("LGPL-3.0-or-later", ("lgpl-free", "lgpl3-terms")),
+    ("AGPL-3.0-or-later", ("gpl-free", "agpl3-terms")),
     ("GPL-3.0", ("gpl3-short",)),
     ("GPL-3.0-or-later", ("gpl-free", "gpl3-terms")),
     ("MPL-2.0", ("mpl2-notice",)),
@@ -74,8 +102,10 @@ def scan_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """(id, licences, sentences) for every row.
 
     ``sentences`` lists the identifiers of known licence sentences in their order in the text, repeats included;
-    ``licences`` the distinct licences whose rule fits. A sentence ends at ``. ``, ``; ``, ``: `` or a blank line; a text wrapped at
-    single line feeds is read both line by line and with its lines joined. Both lists are empty for null and empty texts.
+    ``licences`` the distinct licences whose rule fits. A sentence ends at white space after ``.``, ``;`` or ``:`` (but
+    not inside ``v. 2.0``) or at a blank line. Texts may be wrapped at single line feeds or hold a notice on a line of
+    its own, so each is read both with its lines joined and line by line. Rules may fit either reading; sentences
+    that only the second finds come last. Both lists are empty for null and empty texts.
     """
     known = F.create_map(*(F.lit(x) for name, text in SENTENCES.items() for x in (_plain(text), name)))
     keyword = "(?i)" + "|".join(KEYWORDS)
@@ -84,12 +114,19 @@ def scan_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         told = F.filter(F.split(text, ends), lambda s: s.rlike(keyword))
         return F.filter(F.transform(told, lambda s: F.element_at(known, normal_sentence(s))), lambda x: x.isNotNull())
 
+    def licences(sentences: str) -> list[Column]:
+        sequence = F.concat(F.lit(" "), F.array_join(sentences, " "), F.lit(" "))
+        return [F.when(sequence.contains(" " + " ".join(ids) + " "), F.lit(name)) for name, ids in RULES]
+
     text = F.when(F.col(text_column).rlike(keyword), F.col(text_column)).otherwise(F.lit(""))
-    by_line = identifiers(text, r"(?<=[.;:])\s+|[\r\n]+")
-    joined = identifiers(text, r"(?<=[.;:])\s+|\r?\n\s*\n")
-    found = F.when(F.size(joined) > F.size(by_line), joined).otherwise(by_line)
-    sequence = F.concat(F.lit(" "), F.array_join("sentences", " "), F.lit(" "))
-    fits = [F.when(sequence.contains(" " + " ".join(ids) + " "), F.lit(name)) for name, ids in RULES]
-    return docs.select(F.col(id_column), found.alias("sentences")).select(
-        id_column, F.array_distinct(F.array_compact(F.array(*fits))).alias("licences"), "sentences"
+    stop = r"(?<=[.;:])(?<! v\.)\s+"
+    read = docs.select(
+        F.col(id_column),
+        identifiers(text, stop + r"|\r?\n\s*\n").alias("joined"),
+        identifiers(text, stop + r"|[\r\n]+").alias("by_line"),
+    )
+    return read.select(
+        id_column,
+        F.array_distinct(F.array_compact(F.array(*licences("joined"), *licences("by_line")))).alias("licences"),
+        F.concat("joined", F.filter("by_line", lambda s: ~F.array_contains("joined", s))).alias("sentences"),
     )

@@ -52,6 +52,7 @@ class LineRules:
     """Limits of the line and document rules."""
 
     max_punctuation: float = 0.2  # share of punctuation among the characters of a line
+    max_furniture: float = 0.25  # share of a line that phrases of page furniture may make up
     max_bars: float = 0.1  # vertical bars for each word of a line that has two or more
     max_echo: float = 0.5  # share of words in a line of ten or more that equal the word before
     max_lost: float = 0.3  # share of words that a document may lose with its failed lines
@@ -106,7 +107,12 @@ def measure(texts: pa.Array, rules: LineRules) -> dict[str, pa.Array]:
     lines = pa.LargeStringArray.from_buffers(
         len(starts), pa.py_buffer(np.r_[starts, len(data)].astype(np.int64)), pa.py_buffer(data)
     )
-    furniture = pc.match_substring_regex(lines, "(?i)" + "|".join(BOILERPLATE)).to_numpy(zero_copy_only=False)
+    phrases = "(?i)" + "|".join(BOILERPLATE)
+    furniture = pc.match_substring_regex(lines, phrases).to_numpy(zero_copy_only=False).copy()
+    told = np.flatnonzero(furniture)
+    rest = pc.binary_length(pc.replace_substring_regex(lines.take(pa.array(told)), phrases, "")).to_numpy(zero_copy_only=False)
+    length = (stops - starts)[told]
+    furniture[told] = length - rest > rules.max_furniture * length
     furniture |= pc.match_substring_regex(lines, NAVIGATION).to_numpy(zero_copy_only=False)
     bars = per_line(data == ord("|"))
     furniture |= (bars >= 2) & (bars > rules.max_bars * line_words)

@@ -62,35 +62,45 @@ def text_pieces(words: Words) -> np.ndarray:
     marks = np.r_[0, np.cumsum(ends)]
     at = np.arange(n)
     clear = marks[np.minimum(at + CLEAR + 1, n)] == marks[np.maximum(at - CLEAR, 0)]
+    clear &= at - words.first[words.owner] >= CLEAR
     ends |= clear & _chosen_words(words.hashes(), words.owner)
     return np.r_[0, np.flatnonzero(ends[:-1]) + 1, n]
 
 
-def span_ends(words: Words, pieces: np.ndarray) -> np.ndarray:
-    """For the span that starts at each piece, the piece after its last; 0 where the text is too short."""
+def span_ends(words: Words, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the span that starts at each piece, the piece after its last, and after that of its text.
+
+    The first is 0 where the rest of the text is too short for a span.
+    """
     if len(pieces) < 2:
-        return np.zeros(0, dtype=np.int64)
+        return np.zeros((2, 0), dtype=np.int64)
     stop = np.searchsorted(pieces, pieces[:-1] + SPAN_WORDS)
     owner = np.searchsorted(words.first, pieces[:-1], side="right") - 1
     text_stop = np.searchsorted(pieces, words.first[owner + 1])
-    return np.where(stop <= text_stop, stop, 0)
+    return np.where(stop <= text_stop, stop, 0), text_stop
 
 
 def _spans(batch: pa.RecordBatch) -> pa.RecordBatch:
     """(key, text) to spans (span, key, word, known).
 
+    The last span of a text also comes in a version that runs to the end of the text, so that a whole copy leaves no
+    tail; its ``word`` is negative (-1 for word 0, -2 for word 1 and so on).
+
     Of equal spans in one batch only the first is compared with the rest of the corpus. The others are known to
     repeat; they get a span hash of their own, so that a very frequent passage is one row for each batch.
     """
     words = words_of(batch.column("text"))
     pieces = text_pieces(words)
-    stops = span_ends(words, pieces)
+    stops, text_stops = span_ends(words, pieces)
     some = np.flatnonzero(stops)
-    starts = pieces[some]
-    spans = run_hashes(words.hashes(), starts, pieces[stops[some]])
+    last = some[np.r_[text_stops[some][1:] != text_stops[some][:-1], True]] if len(some) else some
+    last = last[stops[last] < text_stops[last]]
+    starts = pieces[np.r_[some, last]]
+    spans = run_hashes(words.hashes(), starts, pieces[np.r_[stops[some], text_stops[last]]])
     owner = np.searchsorted(words.first, starts, side="right") - 1
     keys = batch.column("key").to_numpy()[owner]
     word = (starts - words.first[owner]).astype(np.int32)
+    word[len(some) :] = ~word[len(some) :]
     order = np.lexsort((word, keys, spans))
     spans, keys, word = spans[order], keys[order], word[order]
     # a repeated row is the same document, not a copy
@@ -105,7 +115,7 @@ def _spans(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """(key, words): where spans start in a document (key, text) that occurred before, as word numbers.
+    """(key, words): where spans start in a document (key, text) that occurred before, as word numbers of ``_spans``.
 
     "Before" follows the order of the keys, so the result does not depend on partitioning. Rows with the same key are one
     document: their equal spans rank alike, so none comes before the other.
@@ -120,13 +130,17 @@ def _cut(texts: pa.Array, found: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Texts without the pieces covered by the spans that start at the given words; words removed from each."""
     words = words_of(texts)
     pieces = text_pieces(words)
-    stops = span_ends(words, pieces)
+    stops, text_stops = span_ends(words, pieces)
     found = found.cast(pa.list_(pa.int64()))
     owner = np.repeat(np.arange(len(texts)), pc.list_value_length(found).fill_null(0).to_numpy())
-    starts = np.searchsorted(pieces, words.first[owner] + found.flatten().to_numpy())
+    word = found.flatten().to_numpy()
+    first_word = words.first[owner] + np.where(word < 0, ~word, word)
+    starts = np.searchsorted(pieces, first_word)
+    if (pieces[starts] != first_word).any():
+        raise ValueError("a text is cut into other pieces than when its spans were found")
     cover = np.zeros(len(pieces) + 1, dtype=np.int64)
     np.add.at(cover, starts, 1)
-    np.add.at(cover, stops[starts], -1)
+    np.add.at(cover, np.where(word < 0, text_stops[starts], stops[starts]), -1)
     gone = np.cumsum(cover)[: len(pieces) - 1] > 0
     removed = np.bincount(
         np.searchsorted(words.first, pieces[:-1], side="right") - 1, weights=np.diff(pieces) * gone, minlength=len(texts)

@@ -85,6 +85,58 @@ def test_threshold():
     assert calibrated_threshold([(-3, 0, 5), (-2, 1, 4), (1, 6, 0)]) == 0
 
 
+# The notices that files carry under each licence, wrapped as usual.
+HEADERS = {
+    "Apache-2.0": """Copyright 2020 Someone
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at""",
+    "BSD-2-Clause": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL""",
+    "GPL-2.0-or-later": """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version.""",
+    "GPL-2.0-only": """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License version 2 as
+published by the Free Software Foundation.""",
+    "GPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+    "LGPL-2.1-or-later": """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.""",
+    "AGPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU Affero General Public License as published
+by the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+}
+
+
+def test_licence_headers(spark):
+    docs = spark.createDataFrame(list(HEADERS.items()), "name string, text string")
+    assert {r["name"]: r["licences"] for r in scan_licences(docs, "name").collect()} == {n: [n] for n in HEADERS}
+    assert scan_licences(docs.limit(0), "name").count() == 0
+
+
 def test_licences(spark):
     assert all(any(k in text.lower() for k in KEYWORDS) for text in SENTENCES.values())
     wrapped = "x\n\nRedistribution and use in source and binary forms, with or without\nmodification, are permitted provided that "
@@ -97,9 +149,10 @@ def test_licences(spark):
         5: "",
         6: "Licensed under CC BY-NC 4.0. Licensed under CC BY-NC 4.0.",
         7: wrapped,
+        8: wrapped + "\n\nOther parts\nReleased under the MIT License\nby us",
     }
     rows = scan_licences(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
     got = {r["doc_id"]: r["licences"] for r in rows}
-    assert got == {1: ["MIT"], 2: [], 3: ["MIT"], 4: [], 5: [], 6: ["CC-BY-NC-4.0"], 7: ["BSD-3-Clause"]}
+    assert got == {1: ["MIT"], 2: [], 3: ["MIT"], 4: [], 5: [], 6: ["CC-BY-NC-4.0"], 7: ["BSD-3-Clause"], 8: ["BSD-3-Clause", "MIT"]}
 
 
