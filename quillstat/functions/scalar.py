@@ -55,6 +55,11 @@ def utc_year(epoch_seconds: Column | str) -> Column:
     return F.year(utc_date(epoch_seconds))
 
 
+def later_by(later: Column | str, earlier_epoch_seconds: Column | str, seconds: int) -> Column:
+    """True where a timestamp lies more than ``seconds`` after epoch seconds, to the microsecond."""
+    return F.unix_micros(col_of(later)) - col_of(earlier_epoch_seconds) * F.lit(1_000_000) > F.lit(seconds * 1_000_000)
+
+
 def seconds_between(later: Column | str, earlier_epoch_seconds: Column | str) -> Column:
     """Whole seconds from epoch seconds to a timestamp, rounded down."""
     micros = F.unix_micros(col_of(later)) - col_of(earlier_epoch_seconds) * F.lit(1_000_000)

@@ -40,7 +40,8 @@ def penalty_sweep(train_stats: DataFrame, test_stats: DataFrame, key: str, penal
     rows take the row-weighted mean effect of the test rows that have one.
 
     Returns ``(lambda, rmse)``; rmse is null when a prediction would be null
-    (no test row has a fitted effect) or there are no test rows.
+    (no test row has a fitted effect) or there are no test rows, but each
+    penalty has its row.
     """
     grid = F.array(*[F.lit(float(p)) for p in penalties])
     joined = test_stats.join(train_stats, on=key, how="left")
@@ -69,7 +70,8 @@ def penalty_sweep(train_stats: DataFrame, test_stats: DataFrame, key: str, penal
     ).otherwise(F.lit(0.0))
     sse = F.coalesce(F.col("sse_seen"), F.lit(0.0)) + unseen_sse
     rmse = F.when(F.col("n_test") > 0, F.sqrt(F.greatest(sse, F.lit(0.0)) / F.col("n_test")))
-    return per_lambda.select("lambda", rmse.alias("rmse"))
+    every = test_stats.sparkSession.createDataFrame([(float(p),) for p in penalties], "lambda double")
+    return every.join(per_lambda.select("lambda", rmse.alias("rmse")), "lambda", "left")
 
 
 def first_minimum(curve: DataFrame, param: str, metric: str, flag: str = "best") -> DataFrame:
@@ -89,11 +91,3 @@ def best_parameter(curve: DataFrame, param: str, metric: str, larger_is_better:
     p = F.col(param) if not prefer_larger_param else -F.col(param)
     row = curve.where(F.col(metric).isNotNull()).agg(F.min_by(F.col(param), F.struct(m, p)).alias("b")).first()
     return None if row is None else row["b"]
-
-
-def residual(rating: str, *effects: str | Column, mu: float | Column) -> Column:
-    """``rating - mu - sum(effects)``; null when any effect is null."""
-    out = F.col(rating) - (mu if isinstance(mu, Column) else F.lit(mu))
-    for e in effects:
-        out = out - (F.col(e) if isinstance(e, str) else e)
-    return out

@@ -7,7 +7,9 @@ reduced table is reshaped, so nothing row-sized reaches a single task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,9 +48,33 @@ def break_bin(value: Column, breaks: Sequence[float]) -> Column:
     return expr
 
 
-def fixed_breaks_histogram(df: DataFrame, column: str, breaks: Sequence[float]) -> DataFrame:
-    """``(bin, lower, upper, n, share)`` for every bin between consecutive breaks, empty bins included."""
+def round_breaks(low: float, high: float, rows: int) -> list[float]:
+    """Evenly spaced round numbers that enclose ``low`` to ``high``.
+
+    About ``log2(rows) + 1`` bins; their width is 1, 2 or 5 times a power of ten, whichever comes closest to that number.
+    """
+    wanted = math.ceil(math.log2(max(rows, 1)) + 1)
+    span = high - low or abs(high) or 1.0
+    power = math.floor(math.log10(span / wanted))
+    steps = [Decimal(m).scaleb(power) for m in (1, 2, 5, 10)]
+    step = min(steps, key=lambda s: abs(math.log(span / wanted / float(s))))
+    first = math.floor(Decimal(low) / step)
+    last = max(math.ceil(Decimal(high) / step), first + 1)
+    return [float(i * step) for i in range(first, last + 1)]
+
+
+def histogram(df: DataFrame, column: str, breaks: Sequence[float] | None = None) -> DataFrame:
+    """``(bin, lower, upper, n, share)`` for every bin between consecutive breaks, empty bins included.
+
+    Without breaks, round ones are chosen by the range and number of the values; no value, no bin.
+    """
     spark = df.sparkSession
+    if breaks is None:
+        finite = F.when(F.abs(F.col(column)) < float("inf"), F.col(column))
+        row = df.agg(F.min(finite).alias("low"), F.max(finite).alias("high"), F.count(finite).alias("n")).first()
+        breaks = round_breaks(float(row["low"]), float(row["high"]), row["n"]) if row["n"] else []
+    if len(breaks) < 2:
+        return spark.createDataFrame([], "bin int, lower double, upper double, n bigint, share double")
     counts = df.select(break_bin(F.col(column), breaks).alias("bin")).where(F.col("bin").isNotNull()).groupBy("bin").count()
     total = df.where(F.col(column).isNotNull()).count()  # values outside the breaks count too
     edges = spark.createDataFrame(

@@ -45,21 +45,16 @@ def totals_before(per_second: DataFrame, columns: list[str]) -> DataFrame:
     return within.join(days, ["movie_id", "_day"]).select("movie_id", "ts", *[(F.col(c) + F.col(f"_{c}")).alias(c) for c in columns])
 
 
-def film_running_mean_feature(spark: SparkSession, folder: str) -> DataFrame:
-    """Every valid rating with the number and mean of the film's ratings before its second."""
-    rows = valid_ratings(read_table(spark, folder, "rating_events")).select(*RATING_COLUMNS)
+def means_before(rows: DataFrame) -> DataFrame:
+    """``(movie_id, ts, n_before, mean_before)``: the film's ratings before each second that has one."""
     seconds = rows.groupBy("movie_id", "ts").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
-    before = totals_before(seconds, ["n", "s"])
     mean = F.when(F.col("n") > 0, F.col("s") / F.col("n"))
-    return rows.join(before, ["movie_id", "ts"]).select(*RATING_COLUMNS, F.col("n").alias("n_before"), mean.alias("mean_before"))
+    return totals_before(seconds, ["n", "s"]).select("movie_id", "ts", F.col("n").alias("n_before"), mean.alias("mean_before"))
 
 
-def film_crowd_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Every valid rating with the number of other users who had rated the film, and its user's place among them.
-
-    Users who began in the same second share a place; rating again changes no place.
-    """
-    rows = valid_ratings(read_table(spark, folder, "rating_events")).select(*RATING_COLUMNS)
+def crowd_before(rows: DataFrame) -> DataFrame:
+    """``(user_id, movie_id, ts, raters_before, rater_place)`` for every user, film and second with a rating."""
+    rows = rows.select("user_id", "movie_id", "ts").distinct()
     firsts = rows.groupBy("user_id", "movie_id").agg(F.min("ts").alias("first_ts"))
     began = firsts.select("movie_id", F.col("first_ts").alias("ts"), F.lit(1).cast("bigint").alias("users"))
     met = rows.select("movie_id", "ts", F.lit(0).cast("bigint").alias("users"))
@@ -69,5 +64,20 @@ def film_crowd_features(spark: SparkSession, folder: str) -> DataFrame:
     )
     others = F.col("users") - (F.col("first_ts") < F.col("ts")).cast("bigint")
     return rows.join(before, ["movie_id", "ts"]).join(places, ["user_id", "movie_id"]).select(
-        *RATING_COLUMNS, others.alias("raters_before"), "rater_place"
+        "user_id", "movie_id", "ts", others.alias("raters_before"), "rater_place"
     )
+
+
+def film_running_mean_feature(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid rating with the number and mean of the film's ratings before its second."""
+    rows = valid_ratings(read_table(spark, folder, "rating_events")).select(*RATING_COLUMNS)
+    return rows.join(means_before(rows), ["movie_id", "ts"]).select(*RATING_COLUMNS, "n_before", "mean_before")
+
+
+def film_crowd_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid rating with the number of other users who had rated the film, and its user's place among them.
+
+    Users who began in the same second share a place; rating again changes no place.
+    """
+    rows = valid_ratings(read_table(spark, folder, "rating_events")).select(*RATING_COLUMNS)
+    return rows.join(crowd_before(rows), ["user_id", "movie_id", "ts"]).select(*RATING_COLUMNS, "raters_before", "rater_place")

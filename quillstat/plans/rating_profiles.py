@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quillstat.functions.scalar import VALID_RATINGS, is_valid_rating, seconds_between, utc_year
+from quillstat.functions.scalar import VALID_RATINGS, is_valid_rating, later_by, utc_year
 from quillstat.operators.profiling import (
     approx_distinct_counts,
     distinct_counts,
-    fixed_breaks_histogram,
+    histogram,
     log_count_histogram,
 )
 from quillstat.plans.ratings import valid_ratings
@@ -65,7 +65,7 @@ def approx_catalog_cardinality(spark: SparkSession, folder: str) -> DataFrame:
 
 def rating_value_histogram(spark: SparkSession, folder: str, breaks: list[float] | None = None) -> DataFrame:
     """Valid ratings in right-closed bins (default breaks 0, 0.5, ..., 5)."""
-    return fixed_breaks_histogram(valid_ratings(_events(spark, folder)), "rating", breaks or RATING_BREAKS)
+    return histogram(valid_ratings(_events(spark, folder)), "rating", breaks or RATING_BREAKS)
 
 
 def film_popularity_log_histogram(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,7 +171,7 @@ def rating_events_validation(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("rating").isNull()).alias("null_rating"),
         F.count_if(F.col("rating").isNotNull() & ~is_valid_rating("rating")).alias("rating_out_of_range"),
         F.count_if(F.col("_known").isNull()).alias("unknown_film"),
-        F.count_if(seconds_between("received_at", "ts") > LATE_SECONDS).alias("late_arrival"),
+        F.count_if(later_by("received_at", "ts", LATE_SECONDS)).alias("late_arrival"),
     )
     # Copies beyond the first: grouping keys compare nulls as equal.
     repeats = events.groupBy(*events.columns).count().agg(F.sum(F.col("count") - 1).alias("exact_repeat"))

@@ -27,8 +27,9 @@ Scale notes: each effect is a partial (map-side combined) aggregation, so a
 hot film or user costs one record per task before the shuffle.  Effect
 tables are small and cut from their lineage once fitted; they are broadcast
 only after their row count is proven below a bound, otherwise joined by a
-shuffle that AQE's skew rule splits.  The clean table is written once to the
-checkpoint folder and read by every later stage.
+shuffle that AQE's skew rule splits.  Jobs that pass over the ratings once or
+twice write nothing.  The others write the clean table once, a folder for each
+split, and every later stage reads only the split and columns that it needs.
 """
 
 from __future__ import annotations
@@ -93,6 +94,17 @@ def split_label(ts: str = "ts") -> F.Column:
     return F.when(r == 0, F.lit("test")).when(r == 5, F.lit("validation")).otherwise(F.lit("train"))
 
 
+def film_totals(rows: DataFrame) -> DataFrame:
+    """``(movie_id, n, total)``: number and sum of the ratings of each film."""
+    return rows.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+
+
+def plain_film_effects(totals: DataFrame, mu: float | None) -> DataFrame:
+    """``(movie_id, n, s, b_i0)``: sum and mean of each film's residuals from the mean rating."""
+    residuals = F.col("total") - F.col("n") * F.lit(mu).cast("double")
+    return totals.select("movie_id", "n", residuals.alias("s"), (residuals / F.col("n")).alias("b_i0"))
+
+
 @dataclass
 class RatingStudy:
     """Fits the additive models lazily; each piece is computed once and kept.
@@ -114,14 +126,22 @@ class RatingStudy:
         return self._memo[name]
 
     # -- rows -------------------------------------------------------------
+    @property
+    def source(self) -> DataFrame:
+        """Clean rows with their ``split``, read from the given tables each time: for jobs that need them once."""
+        if self.labelled is not None:
+            return self.labelled
+        return self._get("source", lambda: clean_ratings(self.events, self.films_catalog).withColumn("split", split_label()))
+
     @property
     def clean(self) -> DataFrame:
-        """Clean rows with their ``split``; by default split on ``ts``, or the ``labelled`` rows as given."""
+        """The same rows, written once in a folder for each split, so that later stages read only what they need."""
 
         def build():
-            if self.labelled is not None:
-                return cut_lineage(self.labelled)
-            return cut_lineage(clean_ratings(self.events, self.films_catalog).withColumn("split", split_label()))
+            spark = self.source.sparkSession
+            path = scratch_path(spark, "clean-ratings")
+            self.source.write.partitionBy("split").parquet(path)
+            return spark.read.schema(self.source.schema).parquet(path)
 
         return self._get("clean", build)
 
@@ -136,8 +156,8 @@ class RatingStudy:
     @property
     def mu_and_count(self) -> tuple[float | None, int]:
         def build():
-            row = self.train.agg(F.avg("rating").alias("mu"), F.count(F.lit(1)).alias("n")).first()
-            return row["mu"], row["n"]
+            row = self.film_totals.agg((F.sum("total") / F.sum("n")).alias("mu"), F.sum("n").alias("n")).first()
+            return row["mu"], row["n"] or 0
 
         return self._get("mu", build)
 
@@ -146,17 +166,15 @@ class RatingStudy:
         return self.mu_and_count[0]
 
     # -- effects ----------------------------------------------------------
+    @property
+    def film_totals(self) -> DataFrame:
+        """``(movie_id, n, total)``: training count and sum of each film; half stars add up without rounding."""
+        return self._get("film_totals", lambda: cut_lineage(film_totals(self.train)))
+
     @property
     def film_stats(self) -> DataFrame:
         """``(movie_id, n, s, b_i0)``: training count, residual sum and plain effect."""
-
-        def build():
-            stats = self.train.groupBy("movie_id").agg(
-                F.count(F.lit(1)).alias("n"), F.sum(F.col("rating") - F.lit(self.mu)).alias("s")
-            )
-            return cut_lineage(stats.withColumn("b_i0", F.col("s") / F.col("n")))
-
-        return self._get("film_stats", build)
+        return plain_film_effects(self.film_totals, self.mu)
 
     @property
     def sweep(self) -> DataFrame:
@@ -356,25 +374,28 @@ def rater_tenure(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mean_rating(spark: SparkSession, folder: str) -> DataFrame:
-    """The training mean rating ``mu`` and the training row count."""
-    study = _study(spark, folder)
-    mu, n = study.mu_and_count
-    return spark.createDataFrame([(mu, n)], "mu double, n_train bigint")
+    """The training mean rating ``mu`` and the training row count, in one pass over the ratings."""
+    train = _study(spark, folder).source.where(F.col("split") == "train")
+    return train.agg(F.avg("rating").alias("mu"), F.count(F.lit(1)).alias("n_train"))
 
 
 def mean_baseline_rmse(spark: SparkSession, folder: str) -> DataFrame:
-    """Test RMSE of predicting the training mean for every rating."""
-    study = _study(spark, folder)
-    mu = F.lit(study.mu).cast("double")
-    agg = study.test.agg(
-        F.sqrt(F.avg(F.pow(F.col("rating") - mu, 2))).alias("rmse"), F.count(F.lit(1)).alias("n_test")
+    """Test RMSE of predicting the training mean for every rating, in one pass over the ratings."""
+    train, test = F.col("split") == "train", F.col("split") == "test"
+    r = F.col("rating")
+    # sums of half stars and of their squares are exact
+    sums = _study(spark, folder).source.where(train | test).agg(
+        F.avg(F.when(train, r)).alias("mu"), F.avg(F.when(test, r)).alias("m"), F.avg(F.when(test, r * r)).alias("q"), F.count_if(test).alias("n_test")
     )
-    return agg.select(F.lit("Use the average").alias("approach"), "rmse", "n_test")
+    rmse = F.sqrt(F.greatest(F.col("q") - 2 * F.col("mu") * F.col("m") + F.col("mu") * F.col("mu"), F.lit(0.0)))
+    return sums.select(F.lit("Use the average").alias("approach"), F.when(F.col("mu").isNotNull() & (F.col("n_test") > 0), rmse).alias("rmse"), "n_test")
 
 
 def film_effects(spark: SparkSession, folder: str) -> DataFrame:
-    """Plain film effect ``b_i0`` per training film."""
-    return _study(spark, folder).film_stats.select("movie_id", "b_i0", "n")
+    """Plain film effect ``b_i0`` per training film; reads the ratings twice and writes nothing."""
+    train = _study(spark, folder).source.where(F.col("split") == "train")
+    mu = train.agg(F.avg("rating")).first()[0]
+    return plain_film_effects(film_totals(train), mu).select("movie_id", "b_i0", "n")
 
 
 def user_effects(spark: SparkSession, folder: str) -> DataFrame:

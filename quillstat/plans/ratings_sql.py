@@ -8,7 +8,7 @@ query in ``quillstat.plans.ratings`` returns; the tests compare the two.
 _VALID = "(0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)"
 
 # Clean rows, their split, the training mean and the per-film training sums.
-_CLEAN = f"""
+CLEAN_CTE = f"""
 valid AS (SELECT * FROM rating_events WHERE rating IN {_VALID}),
 fy AS (
   SELECT movie_id, genres,
@@ -29,7 +29,7 @@ fs AS (SELECT movie_id, count(*) AS n, sum(rating - (SELECT mu FROM mu)) AS s FR
 """
 
 # The penalty sweep and its first minimum.
-_SWEEP = """
+SWEEP_CTE = """
 grid AS (SELECT i / 4.0 AS "lambda" FROM range(0, 41) t(i)),
 tp AS (
   SELECT g."lambda", t.rating, fs.s / (fs.n + g."lambda") AS b
@@ -45,7 +45,7 @@ films_eff AS (
 """
 
 # Every later effect, fitted on training rows.
-_EFFECTS = """
+EFFECTS_CTE = """
 users AS (
   SELECT t.user_id, avg(t.rating - (SELECT mu FROM mu) - f.b_i0) AS b_u, count(*) AS n, min(t.rating_year) AS start
   FROM train t JOIN films_eff f USING (movie_id) GROUP BY t.user_id),
@@ -62,7 +62,7 @@ tenures AS (
 """
 
 
-def _scored(rows: str) -> str:
+def scored_cte(rows: str) -> str:
     """Score the rows of CTE ``rows`` with all nine models."""
     return f"""
 sr AS (
@@ -97,56 +97,56 @@ def _rmse_rows(models: list[str], extra: bool = True) -> str:
     return " UNION ALL ".join(parts)
 
 
-MEAN_RATING_SQL = f"WITH {_CLEAN} SELECT mu, n_train FROM mu"
+MEAN_RATING_SQL = f"WITH {CLEAN_CTE} SELECT mu, n_train FROM mu"
 
-MEAN_BASELINE_RMSE_SQL = f"""WITH {_CLEAN}
+MEAN_BASELINE_RMSE_SQL = f"""WITH {CLEAN_CTE}
 SELECT 'Use the average' AS approach, sqrt(avg(power(rating - (SELECT mu FROM mu), 2))) AS rmse, count(*) AS n_test FROM test"""
 
-FILM_EFFECTS_SQL = f"WITH {_CLEAN} SELECT movie_id, s / n AS b_i0, n FROM fs"
+FILM_EFFECTS_SQL = f"WITH {CLEAN_CTE} SELECT movie_id, s / n AS b_i0, n FROM fs"
 
-USER_EFFECTS_SQL = f"""WITH {_CLEAN}
+USER_EFFECTS_SQL = f"""WITH {CLEAN_CTE}
 SELECT t.user_id, avg(t.rating - (SELECT mu FROM mu) - fs.s / fs.n) AS b_u, count(*) AS n
 FROM train t JOIN fs USING (movie_id) GROUP BY t.user_id"""
 
-LAMBDA_SWEEP_SQL = f"""WITH {_CLEAN}, {_SWEEP}
+LAMBDA_SWEEP_SQL = f"""WITH {CLEAN_CTE}, {SWEEP_CTE}
 SELECT "lambda", rmse, "lambda" = (SELECT "lambda" FROM best) AS best FROM sweep"""
 
-REGULARIZED_FILM_EFFECTS_SQL = f"WITH {_CLEAN}, {_SWEEP} SELECT movie_id, b_i, n FROM films_eff"
+REGULARIZED_FILM_EFFECTS_SQL = f"WITH {CLEAN_CTE}, {SWEEP_CTE} SELECT movie_id, b_i, n FROM films_eff"
 
-AGE_EFFECTS_SQL = f"WITH {_CLEAN}, {_SWEEP}, {_EFFECTS} SELECT age, b_a, n FROM ages"
+AGE_EFFECTS_SQL = f"WITH {CLEAN_CTE}, {SWEEP_CTE}, {EFFECTS_CTE} SELECT age, b_a, n FROM ages"
 
-GENRE_EFFECTS_SQL = f"WITH {_CLEAN}, {_SWEEP}, {_EFFECTS} SELECT genres, b_g0, n FROM genres0"
+GENRE_EFFECTS_SQL = f"WITH {CLEAN_CTE}, {SWEEP_CTE}, {EFFECTS_CTE} SELECT genres, b_g0, n FROM genres0"
 
-GENRE_EFFECTS_AFTER_AGE_SQL = f"WITH {_CLEAN}, {_SWEEP}, {_EFFECTS} SELECT genres, b_g, n FROM genres1"
+GENRE_EFFECTS_AFTER_AGE_SQL = f"WITH {CLEAN_CTE}, {SWEEP_CTE}, {EFFECTS_CTE} SELECT genres, b_g, n FROM genres1"
 
-TENURE_EFFECTS_SQL = f"WITH {_CLEAN}, {_SWEEP}, {_EFFECTS} SELECT tenure, b_ra, n FROM tenures"
+TENURE_EFFECTS_SQL = f"WITH {CLEAN_CTE}, {SWEEP_CTE}, {EFFECTS_CTE} SELECT tenure, b_ra, n FROM tenures"
 
-MINIMUM_SLICE_RMSE_SQL = f"""WITH {_CLEAN}, {_SWEEP}, {_EFFECTS}, {_scored('test')}
+MINIMUM_SLICE_RMSE_SQL = f"""WITH {CLEAN_CTE}, {SWEEP_CTE}, {EFFECTS_CTE}, {scored_cte('test')}
 {_rmse_rows(['1', '2', '3'], extra=False)}"""
 
-RMSE_LEADERBOARD_SQL = f"""WITH {_CLEAN}, {_SWEEP}, {_EFFECTS}, {_scored('test')}
+RMSE_LEADERBOARD_SQL = f"""WITH {CLEAN_CTE}, {SWEEP_CTE}, {EFFECTS_CTE}, {scored_cte('test')}
 {_rmse_rows([str(i) for i in range(1, 10)])}"""
 
-RMSE_BY_GENRE_SQL = f"""WITH {_CLEAN}, {_SWEEP}, {_EFFECTS}, {_scored('test')}
+RMSE_BY_GENRE_SQL = f"""WITH {CLEAN_CTE}, {SWEEP_CTE}, {EFFECTS_CTE}, {scored_cte('test')}
 SELECT genres, count(*) AS n, count(*) FILTER (WHERE m9 IS NULL) AS n_missing,
        CASE WHEN count(*) FILTER (WHERE m9 IS NULL) = 0 THEN sqrt(avg(power(rating - m9, 2))) END AS rmse,
        sqrt(avg(power(rating - m9, 2))) AS rmse_scored
 FROM sp GROUP BY genres"""
 
-RATING_RESIDUAL_BY_SEGMENT_SQL = f"""WITH {_CLEAN}, {_SWEEP}, {_EFFECTS}, {_scored('test')}
+RATING_RESIDUAL_BY_SEGMENT_SQL = f"""WITH {CLEAN_CTE}, {SWEEP_CTE}, {EFFECTS_CTE}, {scored_cte('test')}
 SELECT tenure, CAST(age - age % 10 AS INTEGER) AS age_band, count(*) AS n, count(*) FILTER (WHERE m9 IS NULL) AS n_missing,
        CASE WHEN count(*) FILTER (WHERE m9 IS NULL) = 0 THEN sqrt(avg(power(rating - m9, 2))) END AS rmse,
        sqrt(avg(power(rating - m9, 2))) AS rmse_scored, avg(rating - m9) AS mean_error
 FROM sp GROUP BY ALL"""
 
-PREDICT_RATINGS_SQL = f"""WITH {_CLEAN}, {_SWEEP}, {_EFFECTS}, {_scored('test')}
+PREDICT_RATINGS_SQL = f"""WITH {CLEAN_CTE}, {SWEEP_CTE}, {EFFECTS_CTE}, {scored_cte('test')}
 SELECT user_id, movie_id, ts, rating, m9 AS prediction FROM sp"""
 
-VALIDATE_FINAL_MODEL_SQL = f"""WITH {_CLEAN}, {_SWEEP}, {_EFFECTS},
+VALIDATE_FINAL_MODEL_SQL = f"""WITH {CLEAN_CTE}, {SWEEP_CTE}, {EFFECTS_CTE},
 val AS (
   SELECT * FROM clean WHERE split = 'validation'
     AND user_id IN (SELECT user_id FROM train) AND movie_id IN (SELECT movie_id FROM train)),
-{_scored('val')}
+{scored_cte('val')}
 SELECT count(*) AS n_rows, count(*) FILTER (WHERE m9 IS NULL) AS n_missing,
        CASE WHEN count(*) FILTER (WHERE m9 IS NULL) = 0 AND count(*) > 0 THEN sqrt(avg(power(rating - m9, 2))) END AS rmse,
        sqrt(avg(power(rating - m9, 2))) AS rmse_scored
@@ -155,14 +155,14 @@ FROM sp"""
 TITLE_RELEASE_YEAR_SQL = """
 SELECT movie_id, TRY_CAST(NULLIF(regexp_extract(title, '\\(([0-9]{4})\\)', 1), '') AS INTEGER) AS release_year FROM films"""
 
-RATING_AGE_FEATURES_SQL = f"""WITH {_CLEAN}
+RATING_AGE_FEATURES_SQL = f"""WITH {CLEAN_CTE}
 SELECT user_id, movie_id, rating, ts, genres, rating_year, release_year, age FROM clean"""
 
 USER_FIRST_RATING_YEAR_SQL = f"""
 SELECT user_id, CAST(min(year(epoch_ms(ts * 1000))) AS INTEGER) AS first_year, count(*) AS n_ratings
 FROM rating_events WHERE rating IN {_VALID} GROUP BY user_id"""
 
-RATER_TENURE_SQL = f"""WITH {_CLEAN}
+RATER_TENURE_SQL = f"""WITH {CLEAN_CTE}
 SELECT user_id, movie_id, ts, split, rating_year,
        min(rating_year) OVER (PARTITION BY split, user_id) AS start,
        rating_year - min(rating_year) OVER (PARTITION BY split, user_id) AS tenure

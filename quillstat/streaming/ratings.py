@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quillstat.functions.scalar import is_valid_rating, seconds_between, utc_date, valid_rating_filter
+from quillstat.functions.scalar import is_valid_rating, later_by, seconds_between, utc_date, valid_rating_filter
 from quillstat.streaming.snapshots import create_commit_log, read_result, snapshot_upsert
 
 EVENT_SCHEMA = "user_id bigint, movie_id bigint, rating double, ts bigint, received_at timestamp"
@@ -77,7 +77,7 @@ def with_lateness(events: DataFrame) -> DataFrame:
 
 def is_late() -> Column:
     """True for rows that arrive more than seven days after ``ts``, to the microsecond."""
-    return F.unix_micros("received_at") - F.col("ts") * 1_000_000 > LATE_SECONDS * 1_000_000
+    return later_by("received_at", "ts", LATE_SECONDS)
 
 
 def start_late_quarantine(events: DataFrame, quarantine_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
