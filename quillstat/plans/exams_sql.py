@@ -4,22 +4,22 @@ _M = ["pelvic_incidence", "pelvic_tilt", "lumbar_lordosis_angle", "sacral_slope"
 _COLS = ", ".join(["exam_id", *_M, "class"])
 _COMPLETE = " AND ".join([f"{c} IS NOT NULL" for c in [*_M, "class"]])
 
-_CLEAN = f"clean AS (SELECT DISTINCT {_COLS} FROM spine_exams WHERE {_COMPLETE} AND degree_spondylolisthesis < 400)"
+CLEAN_EXAMS_CTE = f"clean AS (SELECT DISTINCT {_COLS} FROM spine_exams WHERE {_COMPLETE} AND degree_spondylolisthesis < 400)"
 _SPLIT = "train AS (SELECT * FROM clean WHERE exam_id % 10 <> 0), test AS (SELECT * FROM clean WHERE exam_id % 10 = 0)"
 
 EXAM_OUTLIER_FILTER_SQL = f"SELECT {_COLS} FROM spine_exams WHERE degree_spondylolisthesis < 400"
 
-EXAM_CLEANING_SQL = f"WITH {_CLEAN} SELECT * FROM clean"
+EXAM_CLEANING_SQL = f"WITH {CLEAN_EXAMS_CTE} SELECT * FROM clean"
 
 EXAM_CLASS_ENCODING_SQL = """
 SELECT class, CAST(row_number() OVER (ORDER BY class) - 1 AS INTEGER) AS class_index, n
 FROM (SELECT class, count(*) AS n FROM spine_exams WHERE class IS NOT NULL GROUP BY class)"""
 
-CLASS_FREQUENCY_RANK_SQL = f"""WITH {_CLEAN}, {_SPLIT}
+CLASS_FREQUENCY_RANK_SQL = f"""WITH {CLEAN_EXAMS_CTE}, {_SPLIT}
 SELECT class, n, n / sum(n) OVER () AS share, CAST(row_number() OVER (ORDER BY n DESC, class) AS INTEGER) AS rank
 FROM (SELECT class, count(*) AS n FROM train GROUP BY class)"""
 
-MAJORITY_CLASSIFIER_SQL = f"""WITH {_CLEAN}, {_SPLIT},
+MAJORITY_CLASSIFIER_SQL = f"""WITH {CLEAN_EXAMS_CTE}, {_SPLIT},
 mode AS (SELECT class FROM train GROUP BY class ORDER BY count(*) DESC, class LIMIT 1)
 SELECT exam_id, class, (SELECT class FROM mode) AS predicted, class = (SELECT class FROM mode) AS correct FROM test"""
 
@@ -60,14 +60,14 @@ def _bin(m: str) -> str:
 
 _RANGES = "ranges AS (SELECT " + ", ".join(f"min({m}) AS lo_{m}, max({m}) AS hi_{m}" for m in _M) + " FROM clean)"
 
-EXAM_PAIR_DENSITY_SQL = f"WITH {_CLEAN}, {_RANGES} " + " UNION ALL ".join(
+EXAM_PAIR_DENSITY_SQL = f"WITH {CLEAN_EXAMS_CTE}, {_RANGES} " + " UNION ALL ".join(
     f"""SELECT '{a}' AS x_var, '{b}' AS y_var, {_bin(a)} AS x_bin, {_bin(b)} AS y_bin, c.class, count(*) AS n
     FROM clean c CROSS JOIN ranges r GROUP BY 3, 4, 5"""
     for i, a in enumerate(_M[:5])
     for b in _M[i + 1 : 5]
 )
 
-EXAM_PARALLEL_COORDINATES_SQL = f"WITH {_CLEAN}, {_RANGES} " + " UNION ALL ".join(
+EXAM_PARALLEL_COORDINATES_SQL = f"WITH {CLEAN_EXAMS_CTE}, {_RANGES} " + " UNION ALL ".join(
     f"""SELECT c.exam_id, c.class, '{m}' AS variable, c.{m} AS value,
        CASE WHEN r.hi_{m} = r.lo_{m} THEN NULL ELSE (c.{m} - r.lo_{m}) / (r.hi_{m} - r.lo_{m}) END AS scaled
     FROM clean c CROSS JOIN ranges r"""
@@ -88,15 +88,15 @@ knn AS (
   FROM votes GROUP BY qid, truth)
 """
 
-KNN_CLASSIFIER_SQL = f"WITH {_CLEAN}, {_SPLIT}, {_KNN} SELECT exam_id, class, predicted, CAST(n_neighbours AS BIGINT) FROM knn"
+KNN_CLASSIFIER_SQL = f"WITH {CLEAN_EXAMS_CTE}, {_SPLIT}, {_KNN} SELECT exam_id, class, predicted, CAST(n_neighbours AS BIGINT) FROM knn"
 
-CONFUSION_MATRIX_SQL = f"""WITH {_CLEAN}, {_SPLIT}, {_KNN},
+CONFUSION_MATRIX_SQL = f"""WITH {CLEAN_EXAMS_CTE}, {_SPLIT}, {_KNN},
 levels AS (SELECT DISTINCT class FROM clean)
 SELECT p.class AS predicted, t.class AS truth,
        (SELECT count(*) FROM knn WHERE knn.predicted = p.class AND knn.class = t.class) AS n
 FROM levels p CROSS JOIN levels t"""
 
-ACCURACY_KAPPA_SQL = f"""WITH {_CLEAN}, {_SPLIT}, {_KNN},
+ACCURACY_KAPPA_SQL = f"""WITH {CLEAN_EXAMS_CTE}, {_SPLIT}, {_KNN},
 tot AS (SELECT count(*) AS n, count(*) FILTER (WHERE predicted = class) AS correct FROM knn),
 pe AS (
   SELECT sum(coalesce(p.np, 0) * coalesce(t.nt, 0)) / (SELECT power(n, 2) FROM tot) AS pe
@@ -105,7 +105,7 @@ SELECT n, correct, correct / n AS accuracy,
        CASE WHEN pe.pe <> 1 THEN (correct / n - pe.pe) / (1 - pe.pe) END AS kappa
 FROM tot CROSS JOIN pe"""
 
-CLASS_ERROR_BREAKDOWN_SQL = f"""WITH {_CLEAN}, {_SPLIT}, {_KNN},
+CLASS_ERROR_BREAKDOWN_SQL = f"""WITH {CLEAN_EXAMS_CTE}, {_SPLIT}, {_KNN},
 levels AS (SELECT DISTINCT class FROM clean)
 SELECT l.class,
        (SELECT count(*) FROM knn WHERE knn.class = l.class) AS n_true,
