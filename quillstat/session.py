@@ -11,7 +11,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,15 +92,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def keep(df: DataFrame) -> DataFrame:
-    """Cache ``df`` for reuse by the next few stages of one operator.
-
-    Cached blocks lost with an executor are recomputed from their lineage,
-    which callers keep short by building on checkpointed inputs.
-    """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def bounded_rows(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads at most one more."""
     return df.limit(max_rows + 1).count() <= max_rows

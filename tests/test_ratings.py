@@ -36,3 +36,10 @@ def test_rating_query_matches_sql(spark, sf001, query, sql):
 @pytest.mark.parametrize("query,sql", CASES[:8], ids=[q.__name__ for q, _ in CASES[:8]])
 def test_rating_query_on_odd_rows(spark, odd, query, sql):
     assert_same(query(spark, odd), odd, sql)
+
+
+def test_study_from_raw_lines(spark, sf001):
+    rows = {(r["scored_on"], r["model"]): r for r in R.rating_study_end_to_end(spark, sf001).collect()}
+    assert set(rows) == {("test", f"M{i}") for i in range(1, 10)} | {("validation", "M9")}
+    assert len({r["n"] for (scored_on, _), r in rows.items() if scored_on == "test"}) == 1
+    assert rows["test", "M3"]["rmse_scored"] < rows["test", "M2"]["rmse_scored"] < rows["test", "M1"]["rmse_scored"]
