@@ -1,6 +1,7 @@
 """Similar films and recommendations against reference SQL and brute force."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,6 +24,16 @@ def test_shared_out_users_give_the_same_films(spark, sf0001, monkeypatch):
     assert sorted(map(tuple, R.similar_films(spark, sf0001).drop("similarity").collect())) == whole
 
 
+def test_entries_go_only_to_blocks_of_their_user():
+    rng = np.random.default_rng(3)
+    # made-up entries: 200 users with three of 640 items each, in 64 blocks
+    numbers = np.concatenate([rng.choice(640, 3, replace=False) for _ in range(200)])
+    table = pa.table({"pack": np.zeros(600, np.int32), "user": np.repeat(np.arange(200), 3), "number": numbers, "value": rng.normal(size=600)})
+    packed = similar._packer(64, 1)(table)
+    sent = sum(len(row) for side in ("low_place", "high_place") for row in packed.column(side).to_pylist())
+    assert sent <= 600 * 3
+
+
 def test_recommendations_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(R, "FILMS_PER_STEP", 16)
     monkeypatch.setattr(R, "FILMS_PER_ROUND", 100)
