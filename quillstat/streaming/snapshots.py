@@ -47,15 +47,19 @@ def snapshot_upsert(result_dir: str, keys: Sequence[str]) -> Callable[[DataFrame
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changed = batch.dropDuplicates(list(keys)) if batch.columns else batch
-        prev = latest_commit(spark, result_dir, before=batch_id)
-        if prev is None:
-            merged = changed
-        else:
-            old = spark.read.parquet(_snapshot(result_dir, prev))
-            merged = old.join(changed.select(*keys), list(keys), "left_anti").unionByName(changed)
-        merged.write.mode("overwrite").parquet(_snapshot(result_dir, batch_id))
-        spark.createDataFrame([(int(batch_id),)], "batch_id bigint").write.mode("append").parquet(_commits(result_dir))
+        # Read twice below: computed anew, it would load and commit the stream's state a second time.
+        changed = (batch.dropDuplicates(list(keys)) if batch.columns else batch).persist()
+        try:
+            prev = latest_commit(spark, result_dir, before=batch_id)
+            if prev is None:
+                merged = changed
+            else:
+                old = spark.read.parquet(_snapshot(result_dir, prev))
+                merged = old.join(changed.select(*keys), list(keys), "left_anti").unionByName(changed)
+            merged.write.mode("overwrite").parquet(_snapshot(result_dir, batch_id))
+        finally:
+            changed.unpersist()
+        spark.range(batch_id, batch_id + 1, numPartitions=1).toDF("batch_id").write.mode("append").parquet(_commits(result_dir))
 
     return apply
 
