@@ -4,6 +4,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from quillstat.streaming import ratings as S
+from quillstat.streaming.snapshots import create_commit_log, snapshot_upsert
 
 UTC = dt.timezone.utc
 DAY = 86_400
@@ -69,3 +70,18 @@ def test_film_stats_do_not_depend_on_batching(spark):
     assert results[0] == results[1]
     by_film = {r[0]: r for r in results[0]}
     assert by_film[10][1] == 4 and abs(by_film[10][2] - 13.5) < 1e-12
+
+
+def test_upsert_computes_a_batch_once(spark):
+    base = tempfile.mkdtemp(prefix="stream-test-")
+    create_commit_log(spark, base)
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    for number in range(2):
+        snapshot_upsert(base, ["id"])(spark.range(5, numPartitions=1).mapInArrow(counted, "id long"), number)
+    assert computed.value == 10
