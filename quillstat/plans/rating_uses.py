@@ -98,7 +98,8 @@ def user_genre_tastes(
     stats = cut_lineage(trained.groupBy("user_id", "genre").agg(F.sum("e").alias("s"), F.count("*").alias("n")))
     known = stats.groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct("genre", F.struct("s", "n")))).alias("known"))
     tested = study.score(study.test).where("m9 is not null").select("user_id", (F.col("rating") - F.col("m9")).alias("e"), single_genres().alias("own"))
-    tested = tested.join(broadcast_if_small(known), "user_id", "left")
+    # not broadcast, however few users there are: a row holds all genres of its user
+    tested = tested.join(known, "user_id", "left")
 
     def mean_taste(p: float) -> Column:
         def more(total: Column, genre: Column) -> Column:

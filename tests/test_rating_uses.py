@@ -20,3 +20,10 @@ def test_single_genres(spark):
     rows = [("Drama|Comedy|Drama||",), ("(no genres listed)",), ("",), (None,)]
     table = spark.createDataFrame(rows, "genres string")
     assert [r[0] for r in table.select(U.single_genres()).collect()] == [["Drama", "Comedy"], [], [], []]
+
+
+def test_genres_of_all_users_are_not_broadcast(spark, sf0001, monkeypatch):
+    offered, broadcast = [], U.broadcast_if_small
+    monkeypatch.setattr(U, "broadcast_if_small", lambda rows: offered.append(rows.columns) or broadcast(rows))
+    assert U.user_genre_tastes(spark, sf0001).count() > 0
+    assert not [columns for columns in offered if "user_id" in columns]
