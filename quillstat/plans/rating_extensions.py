@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillstat.operators.effects import best_parameter, penalty_grid, penalty_sweep
-from quillstat.plans.rating_history import FILM_CROWD_FEATURES_SQL, FILM_RUNNING_MEAN_FEATURE_SQL, crowd_before, means_before
+from quillstat.plans.rating_history import FILM_CROWD_FEATURES_SQL, FILM_RUNNING_MEAN_FEATURE_SQL, film_history
 from quillstat.plans.ratings import RATING_COLUMNS, RatingStudy, valid_ratings
 from quillstat.plans.ratings_sql import CLEAN_CTE, EFFECTS_CTE, SWEEP_CTE, scored_cte
 from quillstat.session import broadcast_if_small, cut_lineage, read_table, scratch_path
@@ -73,8 +73,7 @@ def crowd_predictor_study(spark: SparkSession, folder: str, effects_dir: str | N
     """
     events = read_table(spark, folder, "rating_events")
     study = RatingStudy(events, read_table(spark, folder, "films"))
-    valid = valid_ratings(events).select(*RATING_COLUMNS)
-    means, crowds = means_before(valid), crowd_before(valid)
+    history = film_history(valid_ratings(events).select(*RATING_COLUMNS))
 
     def power(x: F.Column) -> F.Column:  # the b with 2^b <= x < 2^(b+1)
         return (F.length(F.bin(x)) - 1).cast("double")
@@ -85,20 +84,32 @@ def crowd_predictor_study(spark: SparkSession, folder: str, effects_dir: str | N
         "rater_place": power(F.col("rater_place")),
     }
 
-    def long(rows: DataFrame) -> DataFrame:
-        scored = study.score(rows).select("user_id", "movie_id", "ts", "rating", F.col("m9").alias("final"))
-        known = scored.join(means, ["movie_id", "ts"]).join(crowds, ["user_id", "movie_id", "ts"])
-        each = F.array(*(F.struct(F.lit(name).alias("model"), b.cast("double").alias("bin")) for name, b in bins.items()))
-        return known.select("rating", "final", F.inline(F.array_append(each, F.struct(F.lit("final").alias("model"), F.lit(None).cast("double").alias("bin")))))
-
-    fitted = long(study.train).where(F.col("model") != "final").groupBy("model", "bin")
+    # the effect of the final model alone is none
+    models = [*((name, b.cast("double")) for name, b in bins.items()), ("final", F.lit(None).cast("double"))]
+    each = F.array(*(F.struct(F.lit(name).alias("model"), b.alias("bin")) for name, b in models))
+    splits = {"train": study.train, "test": study.test}
+    train, test = (
+        study.score(rows).select("user_id", "movie_id", "ts", (F.col("rating") - F.col("m9")).alias("e"), F.lit(split).alias("split"))
+        for split, rows in splits.items()
+    )
+    known = train.unionByName(test).join(history, ["user_id", "movie_id", "ts"]).select("split", "e", F.inline(each))
+    # a few rows, from which the errors follow with and without an effect
+    moments = cut_lineage(
+        known.groupBy("split", "model", "bin").agg(
+            F.count("*").alias("n"), F.count("e").alias("m"), F.sum("e").alias("t"), F.sum(F.col("e") * F.col("e")).alias("q")
+        )
+    )
     path = effects_dir or scratch_path(spark, "crowd-effects")
-    fitted.agg(F.avg(F.col("rating") - F.col("final")).alias("effect"), F.count("*").alias("n")).write.parquet(path)
+    fitted = moments.where((F.col("split") == "train") & (F.col("model") != "final"))
+    fitted.select("model", "bin", F.when(F.col("m") > 0, F.col("t") / F.col("m")).alias("effect"), "n").write.parquet(path)
     effects = spark.read.parquet(path).select(F.col("model").alias("_model"), F.col("bin").alias("_bin"), "effect")
-    tested = long(study.test)
+    tested = moments.where(F.col("split") == "test")
     joined = tested.join(effects, (F.col("model") == F.col("_model")) & F.col("bin").eqNullSafe(F.col("_bin")), "left")
-    prediction = F.when(F.col("model") == "final", F.col("final")).otherwise(F.col("final") + F.col("effect"))
-    error = F.col("rating") - prediction
+    effect = F.when(F.col("model") == "final", F.lit(0.0)).otherwise(F.col("effect"))
+    scored = F.when(effect.isNotNull(), F.col("m")).otherwise(0)
+    squares = F.col("q") - 2 * effect * F.col("t") + effect * effect * F.col("m")
     return joined.groupBy("model").agg(
-        F.count("*").alias("n_test"), F.count_if(prediction.isNull()).alias("n_missing"), F.sqrt(F.avg(error * error)).alias("rmse_scored")
+        F.sum("n").alias("n_test"),
+        F.sum(F.col("n") - scored).alias("n_missing"),
+        F.when(F.sum(scored) > 0, F.sqrt(F.greatest(F.sum(squares), F.lit(0.0)) / F.sum(scored))).alias("rmse_scored"),
     )

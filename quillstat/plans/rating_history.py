@@ -1,7 +1,7 @@
 """What was known about a film before each of its ratings: predictors that never look ahead.
 
-Totals are first taken per film and second, then accumulated in two steps, over the days of a film and over the
-seconds of a day, so that no window holds all ratings of a popular film.
+Totals are accumulated in two steps, over the days of a film and over the seconds of a day, so that no window holds all
+ratings of a popular film. The ratings themselves carry the totals, which saves joining them back.
 """
 
 from __future__ import annotations
@@ -28,50 +28,55 @@ SELECT v.user_id, v.movie_id, v.rating, v.ts,
 FROM v JOIN firsts own USING (user_id, movie_id)"""
 
 
-def totals_before(per_second: DataFrame, columns: list[str]) -> DataFrame:
-    """``(movie_id, ts, columns...)`` with each column summed over the film's earlier seconds, 0 if there are none.
+def with_totals_before(rows: DataFrame, values: dict[str, str]) -> DataFrame:
+    """``rows`` with each SQL value summed over the film's earlier seconds, 0 if there are none."""
+    rows = rows.withColumn("_day", F.floor(F.col("ts") / 86400))
+    days = rows.groupBy("movie_id", "_day").agg(*[F.sum(F.expr(v)).alias(c) for c, v in values.items()])
+    over_days = Window.partitionBy("movie_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    over_seconds = Window.partitionBy("movie_id", "_day").orderBy("ts").rangeBetween(Window.unboundedPreceding, -1)
+    days = days.select("movie_id", "_day", *[F.coalesce(F.sum(c).over(over_days), F.lit(0)).alias(f"_{c}") for c in values])
+    within = rows.withColumns({c: F.coalesce(F.sum(F.expr(v)).over(over_seconds), F.lit(0)) for c, v in values.items()})
+    total = {c: F.col(c) + F.col(f"_{c}") for c in values}
+    return within.join(days, ["movie_id", "_day"]).withColumns(total).drop("_day", *[f"_{c}" for c in values])
 
-    ``per_second`` has one row for each film and second.
-    """
-    seconds = per_second.withColumn("_day", F.floor(F.col("ts") / 86400))
-    days = seconds.groupBy("movie_id", "_day").agg(*[F.sum(c).alias(c) for c in columns])
-    earlier = (Window.unboundedPreceding, -1)
-    over_days = Window.partitionBy("movie_id").orderBy("_day").rowsBetween(*earlier)
-    over_seconds = Window.partitionBy("movie_id", "_day").orderBy("ts").rowsBetween(*earlier)
-    days = days.select("movie_id", "_day", *[F.coalesce(F.sum(c).over(over_days), F.lit(0)).alias(f"_{c}") for c in columns])
-    within = seconds.select(
-        "movie_id", "_day", "ts", *[F.coalesce(F.sum(c).over(over_seconds), F.lit(0)).alias(c) for c in columns]
-    )
-    return within.join(days, ["movie_id", "_day"]).select("movie_id", "ts", *[(F.col(c) + F.col(f"_{c}")).alias(c) for c in columns])
-
-
-def means_before(rows: DataFrame) -> DataFrame:
-    """``(movie_id, ts, n_before, mean_before)``: the film's ratings before each second that has one."""
-    seconds = rows.groupBy("movie_id", "ts").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
-    mean = F.when(F.col("n") > 0, F.col("s") / F.col("n"))
-    return totals_before(seconds, ["n", "s"]).select("movie_id", "ts", F.col("n").alias("n_before"), mean.alias("mean_before"))
-
-
-def crowd_before(rows: DataFrame) -> DataFrame:
-    """``(user_id, movie_id, ts, raters_before, rater_place)`` for every user, film and second with a rating."""
-    rows = rows.select("user_id", "movie_id", "ts").distinct()
-    firsts = rows.groupBy("user_id", "movie_id").agg(F.min("ts").alias("first_ts"))
-    began = firsts.select("movie_id", F.col("first_ts").alias("ts"), F.lit(1).cast("bigint").alias("users"))
-    met = rows.select("movie_id", "ts", F.lit(0).cast("bigint").alias("users"))
-    before = totals_before(began.unionByName(met).groupBy("movie_id", "ts").agg(F.sum("users").alias("users")), ["users"])
-    places = firsts.join(before.withColumnRenamed("ts", "first_ts"), ["movie_id", "first_ts"]).select(
-        "user_id", "movie_id", "first_ts", (F.col("users") + 1).alias("rater_place")
-    )
-    others = F.col("users") - (F.col("first_ts") < F.col("ts")).cast("bigint")
-    return rows.join(before, ["movie_id", "ts"]).join(places, ["user_id", "movie_id"]).select(
-        "user_id", "movie_id", "ts", others.alias("raters_before"), "rater_place"
-    )
+
+# SQL of what is summed
+MEAN_VALUES = {"n_before": "1", "sum_before": "rating"}
+CROWD_VALUES = {"users": "bigint(_begins)"}
+
+
+def with_first_ratings(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``_begins``, true for one first rating of each user and film, and ``_again``, true for later seconds."""
+    order = Window.partitionBy("user_id", "movie_id").orderBy("ts")
+    known = rows.where("user_id is not null")
+    return known.withColumns({"_begins": F.row_number().over(order) == 1, "_again": F.rank().over(order) > 1})
+
+
+def with_mean(rows: DataFrame) -> DataFrame:
+    """``mean_before`` from the totals of MEAN_VALUES."""
+    mean = F.when(F.col("n_before") > 0, F.col("sum_before") / F.col("n_before"))
+    return rows.withColumn("mean_before", mean).drop("sum_before")
+
+
+def with_crowd(rows: DataFrame) -> DataFrame:
+    """``raters_before`` and ``rater_place`` from the totals of CROWD_VALUES."""
+    # users only grow in number, so the least one is that of the pair's first rating
+    began = F.min("users").over(Window.partitionBy("user_id", "movie_id"))
+    crowd = {"raters_before": F.col("users") - F.col("_again").cast("bigint"), "rater_place": began + 1}
+    return rows.withColumns(crowd).drop("users", "_begins", "_again")
+
+
+def film_history(rows: DataFrame) -> DataFrame:
+    """``(user_id, movie_id, ts, mean_before, raters_before, rater_place)``, once for every user, film and second."""
+    known = with_crowd(with_mean(with_totals_before(with_first_ratings(rows), MEAN_VALUES | CROWD_VALUES)))
+    keys = ["user_id", "movie_id", "ts"]
+    return known.select(*keys, "mean_before", "raters_before", "rater_place").dropDuplicates(keys)
 
 
 def film_running_mean_feature(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid rating with the number and mean of the film's ratings before its second."""
     rows = valid_ratings(read_table(spark, folder, "rating_events")).select(*RATING_COLUMNS)
-    return rows.join(means_before(rows), ["movie_id", "ts"]).select(*RATING_COLUMNS, "n_before", "mean_before")
+    return with_mean(with_totals_before(rows, MEAN_VALUES)).select(*RATING_COLUMNS, "n_before", "mean_before")
 
 
 def film_crowd_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,4 +85,5 @@ def film_crowd_features(spark: SparkSession, folder: str) -> DataFrame:
     Users who began in the same second share a place; rating again changes no place.
     """
     rows = valid_ratings(read_table(spark, folder, "rating_events")).select(*RATING_COLUMNS)
-    return rows.join(crowd_before(rows), ["user_id", "movie_id", "ts"]).select(*RATING_COLUMNS, "raters_before", "rater_place")
+    crowd = with_crowd(with_totals_before(with_first_ratings(rows), CROWD_VALUES))
+    return crowd.select(*RATING_COLUMNS, "raters_before", "rater_place")

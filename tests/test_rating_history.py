@@ -18,6 +18,12 @@ def test_history_matches_sql(spark, sf0001, odd, query, sql):
     assert_same(query(spark, odd), odd, sql)
 
 
+@pytest.mark.parametrize("query,most", [(H.film_running_mean_feature, 4), (H.film_crowd_features, 7)])
+def test_history_takes_few_shuffles(spark, sf0001, query, most):
+    plan = query(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.count("Exchange hashpartitioning") <= most
+
+
 def test_scaled_neighbours_match_brute_force(spark, sf0001):
     clean = exams.clean_exams(exams.exams(spark, sf0001)).toPandas()
     held = clean["exam_id"] % 10 == 0
