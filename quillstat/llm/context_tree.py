@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillstat.llm.frames import list_array, per_slice, text_hash
+from quillstat.llm.frames import list_array
 from quillstat.llm.words import LOWER, buffer_of, mix, slices, words_of
 from quillstat.session import scratch_path
 
@@ -36,7 +36,9 @@ BLOCK_BYTES = 4_000_000
 # Vocabulary entries of all blocks that meet in one hash range, about.
 RANGE_WORDS = 100_000
 KINDS = 6
-KIND_TEXTS = 2_000
+# Texts are told apart by which letter of each pair is the more frequent; texts alike in this count as one point.
+LETTER_PAIRS = ("ea", "en", "ai", "st", "ro", "td", "lu", "ck", "hz", "wy")
+SHARE_UNITS = 1 << 20
 # The corpus counts as much as this many words of the text itself.
 CORPUS_WORDS = 1000.0
 
@@ -137,28 +139,42 @@ def letter_shares(texts: pa.Array) -> np.ndarray:
     return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
 
 
+def _letter_points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts of a partition as at most 2**len(LETTER_PAIRS) points: their number and the sums of their letter shares."""
+    n = np.zeros(1 << len(LETTER_PAIRS), dtype=np.int64)
+    sums = np.zeros((len(n), 64), dtype=np.int64)
+    for batch in batches:
+        for piece in slices(batch, "text", BLOCK_BYTES):
+            shares = letter_shares(piece.column("text"))
+            point = np.zeros(len(shares), dtype=np.int64)
+            for a, b in LETTER_PAIRS:
+                point = 2 * point + (shares[:, ord(a) & 31] > shares[:, ord(b) & 31])
+            n += np.bincount(point, minlength=len(n))
+            np.add.at(sums, point, np.rint(shares * SHARE_UNITS).astype(np.int64))  # whole numbers add up in any order
+    met = np.flatnonzero(n)
+    yield pa.record_batch({"point": met, "n": n[met], "sums": list_array(sums[met].ravel(), np.full(len(met), 64))})
+
+
 def text_kinds(texts: DataFrame) -> np.ndarray:
     """The centres of up to KINDS kinds of texts (text), as rows of letter shares.
 
-    Found by k-means over the KIND_TEXTS texts with the smallest hashes, so they don't depend on the partitioning.
+    Found by k-means over points that sum up all texts, so they don't depend on the partitioning.
     """
-
-    def shares(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = letter_shares(batch.column("text"))
-        return pa.record_batch({"key": batch.column("key"), "shares": list_array(found.ravel(), np.full(len(found), 64))})
-
-    keyed = texts.select("text", text_hash("text").alias("key")).orderBy("key").limit(KIND_TEXTS)
-    found = keyed.mapInArrow(per_slice(shares, "text"), "key long, shares array<double>").toPandas()
+    points = texts.select("text").mapInArrow(_letter_points, "point long, n long, sums array<long>")
+    total = F.array(*(F.sum(F.col("sums")[i]) for i in range(64)))
+    found = points.groupBy("point").agg(F.sum("n").alias("n"), total.alias("sums")).toPandas().sort_values("point")
     if found.empty:
         return np.zeros((1, 64))
-    points = np.stack(found.sort_values("key")["shares"])
-    centres = points[:1]
-    while len(centres) < KINDS:  # the next centre is the point farthest from all others
-        away = ((points[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
+    n = found["n"].to_numpy()
+    points = np.stack(found["sums"]) / SHARE_UNITS / n[:, None]
+    centres = points[[n.argmax()]]
+    while len(centres) < KINDS:  # the next centre is the point that adds most to the distances from all others
+        away = n * ((points[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
         centres = np.vstack([centres, points[away.argmax()]])
     for _ in range(20):
         nearest = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
-        centres = np.stack([points[nearest == k].mean(axis=0) if (nearest == k).any() else centres[k] for k in range(KINDS)])
+        own = [nearest == k for k in range(KINDS)]
+        centres = np.stack([np.average(points[o], axis=0, weights=n[o]) if o.any() else c for o, c in zip(own, centres, strict=True)])
     return centres
 
 

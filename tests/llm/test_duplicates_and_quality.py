@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from quillstat.llm.context_tree import DEPTH, ContextTree, grams_of, nodes_of, score_texts
+from quillstat.llm.context_tree import DEPTH, ContextTree, grams_of, letter_shares, nodes_of, score_texts, text_kinds
 from quillstat.llm.decontamination import drop_contaminated, find_benchmark_items
 from quillstat.llm.line_quality import LineRules, clean_lines, keep_clean_documents, measure
 from quillstat.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
@@ -257,3 +257,9 @@ def test_toxicity(spark):
     assert all(0 <= s <= 1 for s in got.values()) and len(got) == 602
     alone = score_toxicity(docs, labels.where("toxic = 0"), F.lit(True))
     assert alone.agg(F.max("score")).first()[0] == 0
+
+
+def test_kinds_of_texts_follow_from_all_texts(spark):
+    texts = ["e" * (i % 7 + 1) + "z" * (i % 5 + 1) for i in range(2400)] + ["eeez" * (i + 1) for i in range(100)]
+    centres = text_kinds(spark.createDataFrame([(t,) for t in texts], "text string").repartition(5))
+    np.testing.assert_allclose(centres[0], letter_shares(pa.array(texts)).mean(axis=0), atol=1e-5)
