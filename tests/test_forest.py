@@ -45,6 +45,29 @@ def test_leaves_are_pure_or_cannot_split():
             assert len(set(labels[same])) > 1
 
 
+def test_rows_of_many_classes_are_counted_exactly():
+    rng = np.random.default_rng(2)
+    values, labels, draws = np.round(rng.normal(size=(300, 3)), 1), rng.integers(12, size=300), rng.integers(200, size=(1, 300))
+    tree = T.grow_trees(values, labels, draws, 12, mtry=3, rng=rng)
+
+    def purity(feature, threshold):
+        left = values[:, feature] <= threshold
+        counts = [np.bincount(labels[side], draws[0][side], 12) for side in (left, ~left)]
+        return sum((c**2).sum() / c.sum() for c in counts)
+
+    best = max(purity(f, x) for f in range(3) for x in np.unique(values[:, f])[:-1])
+    assert purity(tree.feature[0], tree.threshold[0]) == pytest.approx(best)
+
+
+def test_rows_are_ranked_once_for_all_trees(monkeypatch):
+    values, labels, _ = made_up(7)
+    data, sorts, argsort = T.TrainingRows(values, labels, ["a", "b", "c"], list("wxyz")), [], np.argsort
+    monkeypatch.setattr(np, "argsort", lambda *args, **options: sorts.append(1) or argsort(*args, **options))
+    for block in range(5):
+        data.grow(np.arange(300), 1, 2, (1, block))
+    assert len(sorts) == 4  # one for each measurement
+
+
 def test_saved_forest_gives_the_same_votes(spark, tmp_path):
     values, labels, _ = made_up(4)
     rows = spark.createDataFrame([(*map(float, v), "abc"[c]) for v, c in zip(values, labels, strict=True)], "a double, b double, c double, d double, kind string")
