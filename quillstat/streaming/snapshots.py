@@ -30,7 +30,7 @@ def _snapshot(result_dir: str, batch_id: int) -> str:
 
 def latest_commit(spark: SparkSession, result_dir: str, before: int | None = None) -> int | None:
     """The newest committed batch id (optionally older than ``before``), or None."""
-    log = spark.read.parquet(_commits(result_dir))
+    log = spark.read.schema("batch_id bigint").parquet(_commits(result_dir))
     if before is not None:
         log = log.where(F.col("batch_id") < before)
     row = log.agg(F.max("batch_id").alias("b")).first()
@@ -44,22 +44,25 @@ def create_commit_log(spark: SparkSession, result_dir: str) -> None:
 
 def snapshot_upsert(result_dir: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function replacing changed keys in the snapshot table."""
+    done: int | None = None  # the batch that this function committed last; after a restart the commit log knows it
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        nonlocal done
         spark = batch.sparkSession
         # Read twice below: computed anew, it would load and commit the stream's state a second time.
         changed = (batch.dropDuplicates(list(keys)) if batch.columns else batch).persist()
         try:
-            prev = latest_commit(spark, result_dir, before=batch_id)
+            prev = done if done is not None and done < batch_id else latest_commit(spark, result_dir, before=batch_id)
             if prev is None:
                 merged = changed
             else:
-                old = spark.read.parquet(_snapshot(result_dir, prev))
+                old = spark.read.schema(changed.schema).parquet(_snapshot(result_dir, prev))
                 merged = old.join(changed.select(*keys), list(keys), "left_anti").unionByName(changed)
             merged.write.mode("overwrite").parquet(_snapshot(result_dir, batch_id))
         finally:
             changed.unpersist()
         spark.range(batch_id, batch_id + 1, numPartitions=1).toDF("batch_id").write.mode("append").parquet(_commits(result_dir))
+        done = batch_id
 
     return apply
 

@@ -85,3 +85,18 @@ def test_upsert_computes_a_batch_once(spark):
     for number in range(2):
         snapshot_upsert(base, ["id"])(spark.range(5, numPartitions=1).mapInArrow(counted, "id long"), number)
     assert computed.value == 10
+
+
+def test_upsert_reads_the_commit_log_once(spark, monkeypatch):
+    from quillstat.streaming import snapshots
+
+    base, reads, latest = tempfile.mkdtemp(prefix="stream-test-"), [], snapshots.latest_commit
+    create_commit_log(spark, base)
+    monkeypatch.setattr(snapshots, "latest_commit", lambda *args, **options: reads.append(1) or latest(*args, **options))
+    upsert = snapshot_upsert(base, ["id"])
+    for number in range(3):
+        upsert(spark.range(number, number + 2).selectExpr("id", f"{number} AS batch"), number)
+    upsert(spark.range(2, 4).selectExpr("id", "2 AS batch"), 2)  # a batch that comes again replaces its own snapshot
+    assert len(reads) == 2
+    found = snapshots.read_result(spark, base, "id long, batch int").collect()
+    assert sorted(map(tuple, found)) == [(0, 0), (1, 1), (2, 2), (3, 2)]
